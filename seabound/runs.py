@@ -15,7 +15,7 @@ from seabound.operators import plan as plan_ops
 from seabound.operators.binning import depth_bin_grid as _depth_bin_grid
 from seabound.operators.cleaning import clean_observations as _clean_observations
 from seabound.plans import diagnostics, reports, series, thresholds
-from seabound.session import run_folder
+from seabound.session import materialize, run_folder
 from seabound.sources import catalog as cat
 from seabound.sources import annotations as ann
 from seabound.sources import observations as obs
@@ -249,8 +249,14 @@ def profiler_binned_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, folder: str) -> tuple[Tables, DataFrame]:
+    """The run's result table, checkpointed: every report and file reads the same rows.
+
+    The table has one row per result key, so it is bounded by the catalogue
+    and its bins, not by the samples. The cut also keeps the optimizer from
+    copying the monthly array expressions into every report filter.
+    """
     t = _tables(spark, folder)
-    return t, thresholds.derive_thresholds(t)
+    return t, materialize(thresholds.derive_thresholds(t))
 
 
 def validate_results(spark: SparkSession, folder: str) -> DataFrame:
