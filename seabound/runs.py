@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seabound.operators import plan as plan_ops
 from seabound.operators.binning import depth_bin_grid as _depth_bin_grid
 from seabound.operators.cleaning import clean_observations as _clean_observations
-from seabound.plans import diagnostics, reports, series, thresholds
+from seabound.plans import decimation, diagnostics, reports, series, thresholds
 from seabound.session import materialize, run_folder
 from seabound.sources import catalog as cat
 from seabound.sources import annotations as ann
@@ -295,3 +295,22 @@ def write_threshold_files(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or run_folder(spark, "threshold-files")
     lines = reports.file_lines(res, t.catalog, _limits_text(t))
     return reports.write_files(lines, out_dir)
+
+
+# --------------------------------------------------------------------------- downsampling
+
+
+def equal_count_buckets(spark: SparkSession, folder: str, threshold: int = decimation.DEFAULT_TARGET) -> DataFrame:
+    return decimation.equal_count_buckets(_tables(spark, folder), threshold)
+
+
+def bucket_anchors(spark: SparkSession, folder: str, threshold: int = decimation.DEFAULT_TARGET) -> DataFrame:
+    return decimation.bucket_anchors(_tables(spark, folder), threshold)
+
+
+def downsample_lttb(spark: SparkSession, folder: str, threshold: int = decimation.DEFAULT_TARGET) -> DataFrame:
+    return decimation.downsample_lttb(_tables(spark, folder), threshold)
+
+
+def downsample_if_large(spark: SparkSession, folder: str, threshold: int = 0) -> DataFrame:
+    return decimation.downsample_if_large(_tables(spark, folder), threshold)
