@@ -308,3 +308,30 @@ def clean_observations(
         "rollup_flag",
         "param_flag",
     )
+
+
+def flag_long(
+    long: DataFrame,
+    annotations: DataFrame,
+    parameter_ids: DataFrame,
+    catalog: DataFrame,
+    *,
+    start: _dt.datetime | Column = DEFAULT_START,
+    end_text: Column,
+) -> DataFrame:
+    """Flags, window test and cleaned value for long rows that no longer carry QC flags.
+
+    Used for downsampled points: ``long`` holds ``ref_des``, ``parameter``,
+    ``time`` and ``value``; ``end_text`` is the end of the analysis window
+    as text (a cut-off or the coverage end). No row is dropped.
+    """
+    with_segments = attach_annotations(long, annotations, parameter_ids, catalog)
+    flagged = with_segments.select(
+        "*",
+        F.when(F.col("time").isNotNull(), rollup_flag()).alias("rollup_flag"),
+        F.when(F.col("time").isNotNull(), param_flag()).alias("param_flag"),
+        F.lit(False).alias("qc_fail"),
+        in_window(start, end_text).alias("in_window"),
+    ).drop("segs", "tails")
+    masked = (F.col("rollup_flag") == 4) | (F.col("param_flag") >= 3)
+    return flagged.withColumn("clean_value", F.when(F.col("in_window") & ~masked, F.col("value")))

@@ -79,10 +79,10 @@ def run_plan(tables: Tables) -> DataFrame:
     )
 
 
-def _series_modes(plan: DataFrame) -> DataFrame:
-    """Per runnable (ref_des, parameter, mode): limits and which tests run. Bounded by the catalogue."""
+def _series_modes(plan: DataFrame, extra_keys: list[str]) -> DataFrame:
+    """Per runnable (ref_des, parameter, extra keys, mode): limits and which tests run. Bounded by the catalogue."""
     ok = plan.where(F.col("status") == "ok")
-    return ok.groupBy("ref_des", "parameter", "mode").agg(
+    return ok.groupBy("ref_des", "parameter", *extra_keys, "mode").agg(
         F.first("limit_lo").alias("limit_lo"),
         F.first("limit_hi").alias("limit_hi"),
         F.first("limits_text").alias("limits_text"),
@@ -111,13 +111,19 @@ def series_values(tables: Tables, plan: DataFrame, opts: RunOptions, long: DataF
             use_qc_flags=opts.use_qc_flags,
             keep=opts.extra_keys,
         )
-    modes = _series_modes(plan)
-    nodes = instrument_profile(tables.catalog).where(F.col("platform_type") == "profiler").select("node").distinct()
-    binned = with_bins(long, materialize(bins_for_nodes(nodes)), opts.closed)
+    modes = _series_modes(plan, opts.extra_keys)
+    if "bin_lo" in long.columns:
+        binned = long
+    else:
+        nodes = instrument_profile(tables.catalog).where(F.col("platform_type") == "profiler").select("node").distinct()
+        binned = with_bins(long, materialize(bins_for_nodes(nodes)), opts.closed)
     # Fixed rows run once (mode fixed); profiler rows once over all depths (int) and once in their bin.
-    rows = binned.join(F.broadcast(modes), ["ref_des", "parameter"], "inner").where(
+    rows = binned.join(F.broadcast(modes), ["ref_des", "parameter", *opts.extra_keys], "inner").where(
         (F.col("mode") != "binned") | F.col("bin_lo").isNotNull()
     )
+    if "scope" in long.columns:
+        # Downsampled rows: whole-series points serve fixed and int, per-bin points serve binned.
+        rows = rows.where((F.col("mode") == "binned") == (F.col("scope") == "bin"))
     in_bin = F.col("mode") == "binned"
     both = rows.withColumn("bin_lo", F.when(in_bin, F.col("bin_lo"))).withColumn("bin_hi", F.when(in_bin, F.col("bin_hi")))
     cv = F.col("clean_value")
@@ -206,14 +212,10 @@ class RunResults:
     keys: list[str]
 
 
-def _planned_keys(plan: DataFrame, test: str, keys: list[str], extra: DataFrame | None) -> DataFrame:
+def _planned_keys(plan: DataFrame, test: str, keys: list[str]) -> DataFrame:
     """Fixed and integrated keys come from the plan (present even without any data)."""
-    base = plan.where((F.col("status") == "ok") & (F.col("test") == test) & (F.col("mode") != "binned")).select(
-        "ref_des", "parameter", "mode", "limit_lo", "limit_hi", "limits_text"
-    )
+    base = plan.where((F.col("status") == "ok") & (F.col("test") == test) & (F.col("mode") != "binned"))
     base = base.withColumn("bin_lo", F.lit(None).cast("int")).withColumn("bin_hi", F.lit(None).cast("int"))
-    if extra is not None:
-        base = base.join(extra, "ref_des", "inner")
     return base.select(*keys, "limit_lo", "limit_hi", "limits_text")
 
 
@@ -223,12 +225,11 @@ def derive(
     *,
     long: DataFrame | None = None,
     plan: DataFrame | None = None,
-    key_source: DataFrame | None = None,
 ) -> RunResults:
     """Gross range and climatology results for every runnable series of the catalogue.
 
-    ``key_source`` (ref_des + extra keys) lists the instances of each
-    instrument when extra keys are used, such as one per run request.
+    With extra keys (such as a request id), ``plan`` and ``long`` must both
+    carry them: the plan then lists the series of each instance.
     """
     opts = opts or RunOptions()
     plan = run_plan(tables) if plan is None else plan
@@ -240,7 +241,7 @@ def derive(
     stats = clamp_to_limits(
         gross_range_stats(gv, keys, "v", kurtosis_offset=opts.kurtosis_offset, exact=opts.exact_percentiles)
     )
-    planned = _planned_keys(plan, GROSS_RANGE, keys, key_source)
+    planned = _planned_keys(plan, GROSS_RANGE, keys)
     binned_stats = stats.where(F.col("mode") == "binned")
     flat = join_on(
         planned, stats.where(F.col("mode") != "binned").drop("limit_lo", "limit_hi", "limits_text"), keys, "left"
@@ -276,7 +277,7 @@ def derive(
 
     # Climatology.
     cv = values.where(F.col("has_clim"))
-    planned_clim = _planned_keys(plan, CLIMATOLOGY, keys, key_source)
+    planned_clim = _planned_keys(plan, CLIMATOLOGY, keys)
     clim = climatology_series(planned_clim, cv, keys, "v", center=opts.center, data_keys=F.col("mode") == "binned")
     clim = clim.withColumn("notes", climatology_note())
     return RunResults(gross=gross, climatology=clim, plan=plan, keys=keys)
@@ -327,13 +328,15 @@ def results_table(res: RunResults) -> DataFrame:
     return g.select(*cols).unionByName(c.select(*cols))
 
 
-def status_rows(plan: DataFrame, extra: DataFrame | None = None, extra_keys: list[str] | None = None) -> DataFrame:
+def status_rows(plan: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """One row per (ref_des, parameter) that cannot run, with its status."""
     extra_keys = extra_keys or []
-    bad = plan.where(F.col("status") != "ok").groupBy("ref_des", "parameter").agg(F.min("status").alias("status"))
+    bad = (
+        plan.where(F.col("status") != "ok")
+        .groupBy("ref_des", "parameter", *extra_keys)
+        .agg(F.min("status").alias("status"))
+    )
     # A variable whose plan mixes ok and failing rows cannot happen: statuses are per variable.
-    if extra is not None:
-        bad = bad.join(extra, "ref_des", "inner")
     return bad.select(
         "ref_des",
         "parameter",

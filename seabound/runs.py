@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seabound.operators import plan as plan_ops
 from seabound.operators.binning import depth_bin_grid as _depth_bin_grid
 from seabound.operators.cleaning import clean_observations as _clean_observations
-from seabound.plans import decimation, diagnostics, reports, series, thresholds
+from seabound.plans import decimation, diagnostics, reports, requests, series, thresholds
 from seabound.session import materialize, run_folder
 from seabound.sources import catalog as cat
 from seabound.sources import annotations as ann
@@ -314,3 +314,22 @@ def downsample_lttb(spark: SparkSession, folder: str, threshold: int = decimatio
 
 def downsample_if_large(spark: SparkSession, folder: str, threshold: int = 0) -> DataFrame:
     return decimation.downsample_if_large(_tables(spark, folder), threshold)
+
+
+def downsampled_thresholds(spark: SparkSession, folder: str, threshold: int = decimation.DEFAULT_TARGET) -> DataFrame:
+    return requests.downsampled_thresholds(_tables(spark, folder), threshold)
+
+
+def downsampled_binned_thresholds(spark: SparkSession, folder: str, threshold: int = decimation.DEFAULT_TARGET) -> DataFrame:
+    return requests.downsampled_binned_thresholds(_tables(spark, folder), threshold)
+
+
+# --------------------------------------------------------------------------- run requests
+
+
+def validate_run_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.validate_run_requests(_tables(spark, folder))
+
+
+def run_requests_thresholds(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return requests.run_requests_thresholds(_tables(spark, folder), out_dir)
