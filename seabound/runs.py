@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seabound.operators import plan as plan_ops
 from seabound.operators.binning import depth_bin_grid as _depth_bin_grid
 from seabound.operators.cleaning import clean_observations as _clean_observations
-from seabound.plans import decimation, diagnostics, reports, requests, series, thresholds
+from seabound.plans import decimation, diagnostics, reports, requests, series, store, thresholds
 from seabound.session import materialize, run_folder
 from seabound.sources import catalog as cat
 from seabound.sources import annotations as ann
@@ -333,3 +333,33 @@ def validate_run_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_requests_thresholds(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     return requests.run_requests_thresholds(_tables(spark, folder), out_dir)
+
+
+# --------------------------------------------------------------------------- standing result tables
+
+
+def upsert_threshold_results(
+    spark: SparkSession, folder: str, table_path: str | None = None, instruments: list[str] | None = None
+) -> DataFrame:
+    """Merge a rerun of ``instruments`` (default: the fixed ones) into the table at ``table_path``.
+
+    Without ``table_path`` a standing table is first written by a whole
+    catalogue run, in a new folder below the checkpoint folder.
+    """
+    t = _tables(spark, folder)
+    if table_path is None:
+        table_path = run_folder(spark, "results")
+        store.replace_instruments(thresholds.derive_thresholds(t).select(*store.RESULT_COLUMNS), table_path)
+    if instruments is None:
+        fixed = t.catalog.where(F.col("platform_type") == "fixed").select("ref_des").distinct().collect()
+        instruments = sorted(r[0] for r in fixed)
+    merged = store.upsert_threshold_results(t, table_path, instruments)
+    return merged.select("ref_des", "parameter", "test", "mode", "bin_lo", "bin_hi", "status", "lower", "upper")
+
+
+def resume_threshold_run(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Finish the catalogue run at ``table_path`` (default: a new folder), skipping committed instruments."""
+    t = _tables(spark, folder)
+    table_path = table_path or run_folder(spark, "resumable-run")
+    out = store.resume_threshold_run(t, table_path)
+    return out.select("ref_des", "parameter", "test", "mode", "bin_lo", "bin_hi", "lower", "upper")
