@@ -97,13 +97,17 @@ def sigma_range(tables: Tables) -> DataFrame:
     )
 
 
+def gross_range_of(vals: DataFrame, *, exact: bool = True, kurtosis_offset: float = 3.0) -> DataFrame:
+    """Gross range per series of a value table (SERIES, ``v``, limits)."""
+    return clamp_to_limits(gross_range_stats(vals, SERIES, "v", kurtosis_offset=kurtosis_offset, exact=exact))
+
+
 def gross_range(tables: Tables, *, exact: bool = True, kurtosis_offset: float = 3.0, arrays_only: bool = False) -> DataFrame:
     """Gross range per series over uncleaned in-limit values."""
     vals = in_limit_values(tables)
     if arrays_only:
         vals = vals.where(F.col("depth_idx").isNotNull())
-    stats = clamp_to_limits(gross_range_stats(vals, SERIES, "v", kurtosis_offset=kurtosis_offset, exact=exact))
-    return stats
+    return gross_range_of(vals, exact=exact, kurtosis_offset=kurtosis_offset)
 
 
 def gross_range_table_of_series(tables: Tables, **kwargs) -> DataFrame:
@@ -179,7 +183,11 @@ def fitted_climatology(tables: Tables) -> DataFrame:
 
 def climatology(tables: Tables, center: str = "raw") -> DataFrame:
     """Seasonal bounds per series and month over uncleaned in-limit values, 12 rows per series."""
-    vals = _month_values(tables)
+    return climatology_of(_month_values(tables), center)
+
+
+def climatology_of(vals: DataFrame, center: str = "raw") -> DataFrame:
+    """Seasonal bounds per series and month of a value table (SERIES, ``time``, ``v``, depth_idx, limits)."""
     keys = SERIES
     series = vals.groupBy(*keys).agg(
         F.first("limit_lo").alias("limit_lo"), F.first("limit_hi").alias("limit_hi"), F.first("limits_text").alias("limits_text")

@@ -16,6 +16,7 @@ from seabound.operators.binning import depth_bin_grid as _depth_bin_grid
 from seabound.operators.cleaning import clean_observations as _clean_observations
 from seabound.plans import decimation, diagnostics, reports, requests, series, store, thresholds
 from seabound.session import materialize, run_folder
+from seabound.streaming import jobs as streaming
 from seabound.sources import catalog as cat
 from seabound.sources import annotations as ann
 from seabound.sources import observations as obs
@@ -363,3 +364,35 @@ def resume_threshold_run(spark: SparkSession, folder: str, table_path: str | Non
     table_path = table_path or run_folder(spark, "resumable-run")
     out = store.resume_threshold_run(t, table_path)
     return out.select("ref_des", "parameter", "test", "mode", "bin_lo", "bin_hi", "lower", "upper")
+
+
+# --------------------------------------------------------------------------- streaming
+
+
+def _stream_root(spark: SparkSession, root: str | None, label: str) -> tuple[str, str, str]:
+    return streaming.folders(root or run_folder(spark, label))
+
+
+def ingest_observations_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream the sample table into a long observation table; rerunning with the same ``root`` resumes."""
+    t = _tables(spark, folder)
+    out, _, ckpt = _stream_root(spark, root, "ingest")
+    stream = streaming.read_sample_stream(spark, f"{folder}/sensor_samples.parquet", t.samples.schema)
+    streaming.ingest_observations(stream, t.catalog, t.samples.schema, out, ckpt)
+    return spark.read.parquet(out)
+
+
+def streaming_gross_range(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    t = _tables(spark, folder)
+    out, state, ckpt = _stream_root(spark, root, "stream-gross-range")
+    stream = streaming.read_sample_stream(spark, f"{folder}/sensor_samples.parquet", t.samples.schema)
+    streaming.maintain_gross_range(stream, t.catalog, t.classes, t.samples.schema, state, out, ckpt)
+    return spark.read.parquet(out)
+
+
+def streaming_climatology(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    t = _tables(spark, folder)
+    out, state, ckpt = _stream_root(spark, root, "stream-climatology")
+    stream = streaming.read_sample_stream(spark, f"{folder}/sensor_samples.parquet", t.samples.schema)
+    streaming.maintain_climatology(stream, t.catalog, t.classes, t.samples.schema, state, out, ckpt)
+    return spark.read.parquet(out)
