@@ -234,7 +234,9 @@ def derive(
     opts = opts or RunOptions()
     plan = run_plan(tables) if plan is None else plan
     keys = KEY + list(opts.extra_keys)
-    values = series_values(tables, plan, opts, long=long)
+    # Every statistic below reads this one table: checkpointing it means the samples are
+    # scanned, unpivoted and flagged once per run instead of once per aggregation.
+    values = materialize(series_values(tables, plan, opts, long=long))
 
     # Gross range.
     gv = values.where(F.col("has_gross"))
