@@ -48,6 +48,8 @@ ROLLUP = "rollup"
 # Largest annotation lookup (segment entries over all days) that is broadcast to the
 # samples; above it, the samples are shuffled on (ref_des, day) instead.
 BROADCAST_SEGMENTS = 2_000_000
+# Segments longer than this many days are listed per instrument instead of per day.
+LONG_SEGMENT_DAYS = 366
 
 
 # --------------------------------------------------------------------------- annotations
@@ -167,15 +169,29 @@ def annotation_segments(applicable: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def annotation_lookup(annotations: DataFrame, parameter_ids: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Tables the samples join to: segments per (ref_des, day), and unbounded tails per ref_des."""
+    """Tables the samples join to: segments per (ref_des, day), and long or unbounded ones per ref_des.
+
+    Segments spanning more than ``LONG_SEGMENT_DAYS`` days are not expanded
+    per day: since the segments of a target are disjoint, a target has at
+    most one such segment per ``LONG_SEGMENT_DAYS`` of history (plus the
+    unbounded tail), so the per-instrument list stays small however far an
+    annotation reaches.
+    """
     bounded, tails = annotation_segments(applicable_annotations(annotations, parameter_ids, catalog))
+    span = day_number("hi") - day_number("lo")
+    short = bounded.where(span <= LONG_SEGMENT_DAYS)
+    long = bounded.where(span > LONG_SEGMENT_DAYS)
     seg = F.struct("target", "lo", "hi", "is_point", "flag")
     by_day = (
-        bounded.select("ref_des", F.explode(F.sequence(day_number("lo"), day_number("hi"))).alias("day"), seg.alias("s"))
+        short.select("ref_des", F.explode(F.sequence(day_number("lo"), day_number("hi"))).alias("day"), seg.alias("s"))
         .groupBy("ref_des", "day")
         .agg(F.collect_list("s").alias("segs"))
     )
-    by_instrument = tails.groupBy("ref_des").agg(F.collect_list(F.struct("target", "lo", "flag")).alias("tails"))
+    open_ended = tails.select(
+        "ref_des", "target", "lo", F.lit(None).cast("timestamp").alias("hi"), F.lit(False).alias("is_point"), "flag"
+    )
+    per_instrument = long.select("ref_des", "target", "lo", "hi", "is_point", "flag").unionByName(open_ended)
+    by_instrument = per_instrument.groupBy("ref_des").agg(F.collect_list(seg).alias("tails"))
     # Both are far smaller than the samples; cutting their lineage keeps every branch that
     # joins them from re-deriving the segments.
     return materialize(by_day), materialize(by_instrument)
@@ -187,10 +203,11 @@ def _flag_for(target: Column, time: Column) -> Column:
             (s["is_point"] & (s["lo"] == time)) | (~s["is_point"] & (s["lo"] < time) & (time < s["hi"]))
         )
 
+    def inside_long(s: Column) -> Column:
+        return (s["target"] == target) & (s["lo"] < time) & (s["hi"].isNull() | (time < s["hi"]))
+
     bounded = F.array_max(F.transform(F.filter(F.col("segs"), inside), lambda s: s["flag"]))
-    tail = F.array_max(
-        F.transform(F.filter(F.col("tails"), lambda s: (s["target"] == target) & (s["lo"] < time)), lambda s: s["flag"])
-    )
+    tail = F.array_max(F.transform(F.filter(F.col("tails"), inside_long), lambda s: s["flag"]))
     return F.coalesce(F.greatest(bounded, tail), F.lit(0)).cast("int")
 
 
@@ -202,9 +219,19 @@ def param_flag() -> Column:
     return _flag_for(F.lower(F.col("parameter")), F.col("time"))
 
 
-def attach_annotations(wide: DataFrame, annotations: DataFrame, parameter_ids: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Wide sample rows with the annotation segments of their instrument and day attached."""
-    by_day, tails = annotation_lookup(annotations, parameter_ids, catalog)
+def attach_annotations(
+    wide: DataFrame,
+    annotations: DataFrame,
+    parameter_ids: DataFrame,
+    catalog: DataFrame,
+    lookup: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """Wide sample rows with the annotation segments of their instrument and day attached.
+
+    ``lookup`` is a precomputed :func:`annotation_lookup`, for callers that flag several
+    row sets against the same annotations.
+    """
+    by_day, tails = lookup if lookup is not None else annotation_lookup(annotations, parameter_ids, catalog)
     with_day = wide.withColumn("_day", day_number("time"))
     lookup = by_day.withColumnRenamed("day", "_day")
     # The lookup is checkpointed, so its size is known cheaply: broadcast it only when small.
@@ -244,6 +271,7 @@ def flagged_observations(
     use_qc_flags: bool = True,
     keep: list[str] | None = None,
     wide: DataFrame | None = None,
+    lookup: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Every long observation row with its flags, window test and cleaned value.
 
@@ -253,7 +281,7 @@ def flagged_observations(
     what each rule removes and keep groups whose values were all removed.
     """
     wide = with_catalog(samples, catalog) if wide is None else wide
-    wide = attach_annotations(wide, annotations, parameter_ids, catalog)
+    wide = attach_annotations(wide, annotations, parameter_ids, catalog, lookup)
     extra = list(keep or [])
     if end_text is not None:
         wide = wide.withColumn("_end_text", end_text)
@@ -318,6 +346,7 @@ def flag_long(
     *,
     start: _dt.datetime | Column = DEFAULT_START,
     end_text: Column,
+    lookup: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Flags, window test and cleaned value for long rows that no longer carry QC flags.
 
@@ -325,7 +354,7 @@ def flag_long(
     ``time`` and ``value``; ``end_text`` is the end of the analysis window
     as text (a cut-off or the coverage end). No row is dropped.
     """
-    with_segments = attach_annotations(long, annotations, parameter_ids, catalog)
+    with_segments = attach_annotations(long, annotations, parameter_ids, catalog, lookup)
     flagged = with_segments.select(
         "*",
         F.when(F.col("time").isNotNull(), rollup_flag()).alias("rollup_flag"),

@@ -25,12 +25,15 @@ def test_flags_match_brute_force(spark):
     for i in range(40):
         begin = T0 + dt.timedelta(hours=rnd.randint(0, 24 * 20))
         end = None if rnd.random() < 0.1 else begin + dt.timedelta(hours=rnd.randint(-5, 24 * 4))
+        if end is not None and rnd.random() < 0.2:
+            end = begin + dt.timedelta(days=rnd.randint(400, 900))  # longer than a year
         params = rnd.choice([None, [], [1], [2], [1, 2], [9]])
         stream = rnd.choice([None, "main", "other"])
         anns.append((i, "AA-BB01-01-CTD001", stream, params, None if rnd.random() < 0.05 else _ms(begin),
                      None if end is None else _ms(end), rnd.choice(flags)))
     # Exact end points of a few annotations are sampled too, to check strictness.
     times = [T0 + dt.timedelta(hours=h) for h in range(0, 24 * 25, 7)]
+    times += [T0 + dt.timedelta(days=d, hours=3) for d in range(30, 1000, 37)]
     times += [dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=a[4]) for a in anns[:10] if a[4] is not None]
     annotations = spark.createDataFrame(
         anns, "annotation_id long, ref_des string, stream string, parameters array<bigint>, begin_dt long, end_dt long, qc_flag string"
