@@ -110,8 +110,10 @@ def interpolate_cyclic(stds: Column) -> Column:
     """Fill null monthly deviations linearly over 16 slots (Nov, Dec, Jan..Dec, Jan, Feb); no extrapolation."""
     slots = F.concat(F.slice(stds, 11, 2), stds, F.slice(stds, 1, 2))
 
+    def known(j: Column) -> Column:
+        return F.get(slots, j).isNotNull()
+
     def fill(i: Column) -> Column:
-        known = lambda j: F.get(slots, j).isNotNull()
         p = F.array_max(F.filter(F.sequence(F.lit(0), i), known))
         q = F.array_min(F.filter(F.sequence(i, F.lit(15)), known))
         sp, sq = F.get(slots, p), F.get(slots, q)

@@ -64,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     value = _configured_checkpoint_dir(spark)
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         value = tempfile.mkdtemp(prefix="seabound-ckpt-")
         spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:
