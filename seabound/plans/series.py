@@ -20,8 +20,9 @@ from seabound.operators.ranges import (
     UPPER_FRACTION,
     SIGMAS,
     clamp_to_limits,
-    exact_percentiles,
     gross_range_stats,
+    percentiles_from_sketch,
+    sketch_column,
     normal_verdict,
 )
 from seabound.operators.seasonal import (
@@ -78,9 +79,13 @@ def distribution_shape(tables: Tables, kurtosis_offset: float = 3.0) -> DataFram
 def percentile_range(tables: Tables) -> DataFrame:
     """Exact 0.15th and 99.85th percentiles of each series' in-limit values."""
     vals = in_limit_values(tables)
-    counts = vals.groupBy(*SERIES).agg(F.count("v").alias("n"))
-    pct = exact_percentiles(vals, SERIES, "v", (LOWER_FRACTION, UPPER_FRACTION))
-    return counts.join(pct, SERIES, "left").select(*SERIES, "n", F.col("p0").alias("p_lo"), F.col("p1").alias("p_hi"))
+    fractions = (LOWER_FRACTION, UPPER_FRACTION)
+    # The sketch pass also counts, so the values are read twice: sketch, then bracket.
+    sketch = vals.groupBy(*SERIES).agg(F.count("v").alias("_n"), sketch_column("v", fractions).alias("_probe"))
+    pct = percentiles_from_sketch(vals, sketch, SERIES, "v", fractions)
+    return sketch.join(pct, SERIES, "left").select(
+        *SERIES, F.col("_n").alias("n"), F.col("p0").alias("p_lo"), F.col("p1").alias("p_hi")
+    )
 
 
 def sigma_range(tables: Tables) -> DataFrame:
