@@ -42,6 +42,15 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return mixed(rows + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """512 bits, each the parity of the number of shingles that fall on it.
+
+    Two sets differ in at least as many shingles as their bits differ.
+    """
+    odd = np.bincount((shingles & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         known: dict[bytes, np.ndarray] = {}
@@ -64,8 +73,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(text.as_py(), WIDTH) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array([minima(x).astype(np.uint16).tobytes() for x in sets], pa.binary())],
-            ["doc_id", "shingles", "minima"],
+            [
+                batch.column("doc_id"),
+                pa.array([x.tobytes() for x in sets], pa.binary()),
+                pa.array([minima(x).astype(np.uint16).tobytes() for x in sets], pa.binary()),
+                pa.array([parity(x) for x in sets], pa.list_(pa.int64())),
+            ],
+            ["doc_id", "shingles", "minima", "parity"],
         )
 
 
@@ -95,21 +109,25 @@ def _to_centres(members: DataFrame) -> DataFrame:
     return shared.groupBy("id").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("a")).select("a", F.col("id").alias("b"))
 
 
-def _across(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are still in different components.
+def _across(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of one bucket that are still in different components and may be near duplicates.
 
     Each bucket's largest component meets only the documents outside it, so a
-    large group of copies never meets itself.
+    large group of copies never meets itself. Sets of m and n shingles that are
+    75 % alike differ in (m + n) / 7 shingles at most; pairs whose parity bits
+    differ in more places are left out, which loses no link.
     """
     placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
     mixed_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-    placed = stored(placed.join(mixed_buckets, "bucket"), "unresolved")
+    bits = sets.select(F.col("doc_id").alias("id"), *(F.col("parity")[i].alias(f"p{i}") for i in range(8)))
+    placed = stored(placed.join(mixed_buckets, "bucket").join(bits, "id"), "unresolved")
     main = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    outside = placed.join(main, "bucket").where("component <> main").select("bucket", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), "main")
+    outside = placed.join(main, "bucket").where("component <> main").select("bucket", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), "main", *(F.col(f"p{i}").alias(f"q{i}") for i in range(8)))
+    apart = " + ".join(f"bit_count(p{i} ^ q{i})" for i in range(8))
     return (
         outside.join(placed, "bucket")
         .where("component <> cx AND (component = main OR x < id)")
-        .where(f"100 * least(n, nx) >= {PERCENT} * greatest(n, nx)")
+        .where(f"{100 + PERCENT} * ({apart}) <= {100 - PERCENT} * (n + nx)")
         .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
         .distinct()
     )
@@ -137,9 +155,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     banded = prints.join(classes, ["content", "doc_id"], "left_semi").select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
     shared = banded.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre <> last").drop("last")
     members = stored(banded.join(shared, "bucket"), "buckets")
-    sets = stored(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary, minima binary"), "shingles")
+    sets = stored(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary, minima binary, parity array<long>"), "shingles")
     near = stored(_links(_to_centres(members), sets), "near")
-    rest = stored(_links(_across(members, components(near)), sets), "near")
+    rest = stored(_links(_across(members, components(near), sets), sets), "near")
     found = components(near.union(rest))
     groups = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("content", F.coalesce("component", "doc_id").alias("component"))
     return (
