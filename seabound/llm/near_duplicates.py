@@ -146,8 +146,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     join two components is left out.
 
     Null texts and texts without words have no shingles and stay alone. Rows that
-    repeat a doc_id count as one document. A null doc_id gets a null component
-    and is not kept. An empty table gives an empty result.
+    repeat a doc_id count as one document. Rows without a doc_id get a null
+    component and are kept. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
     prints = stored(texts.mapInArrow(_fingerprints, "doc_id long, n_shingles long, content binary, bands array<long>"), "fingerprints")
@@ -163,5 +163,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (
         prints.join(groups, "content", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
