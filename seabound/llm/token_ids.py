@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Sequence
 
-import numpy as np
-
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 _SPACES = tuple(c + " " for c in map(chr, range(0x3001)) if c.isspace())
 _BREAK = re.compile(r" (?=\S)")
+# Byte-level vocabularies write a byte as the character of its number if that is
+# visible, and the other bytes, in order, as the characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 _loaded: dict[str, WordEncoder] = {}
 
 
@@ -33,6 +36,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.ends = {c: array("I", self.tokenizer.encode(c, add_special_tokens=False).ids).tobytes() for c in ".,"}
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -50,33 +55,22 @@ class WordEncoder:
         return [b"".join(map(ids, own)) for own in parts]
 
     def _learn(self, words: set[str]) -> None:
-        plain, ended, other = set(), [], []
+        other = []
         for word in words:
-            if word.isalpha():
-                plain.add(word)
-            elif word[-1:] in (".", ",") and word[:-1].isalpha():
-                ended.append(word)
-                if word[:-1] not in self.known:
-                    plain.add(word[:-1])
-            else:
+            ends = word[-1:] in (".", ",")
+            stem = word[:-1] if ends else word
+            if not stem.isalpha():
                 other.append(word)
-        todo = list(plain)
-        for start in range(0, len(todo), 10_000):
-            some = todo[start : start + 10_000]
-            found = self.tokenizer.encode("".join(" " + word for word in some), add_special_tokens=False)
-            of = np.array(found.word_ids)
-            cuts = np.flatnonzero(np.diff(of, prepend=-1)).tolist()
-            if len(cuts) != len(some):
-                other += some
                 continue
-            ids = np.array(found.ids, "<u4").tobytes()
-            for word, a, b in zip(some, cuts, [*cuts[1:], len(of)]):
-                self.known[word] = ids[4 * a : 4 * b]
-        if other:
-            raw = [word[1:] if word[:1] == " " else " " + word for word in other]
-            for word, found in zip(other, self.tokenizer.encode_batch(raw, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        if ended:
-            ends = {c: np.array(self.tokenizer.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in ".,"}
-            for word in ended:
-                self.known[word] = self.known[word[:-1]] + ends[word[-1]]
+            if stem not in self.known:
+                self.known[stem] = self._word_ids(stem)
+            if ends:
+                self.known[word] = self.known[stem] + self.ends[word[-1]]
+        # Parts with digits, signs or line ends need the tokenizer's own splitting.
+        raw = [word[1:] if word[:1] == " " else " " + word for word in other]
+        for word, found in zip(other, self.tokenizer.encode_batch(raw, add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+
+    def _word_ids(self, word: str) -> bytes:
+        """The ids of a space and a word of letters, which the tokenizer never splits."""
+        return array("I", [token.id for token in self.model.tokenize((b" " + word.encode()).decode("latin-1").translate(_LETTERS))]).tobytes()
