@@ -20,6 +20,7 @@ PERCENT = 75
 BANDS, ROWS = 48, 5
 # Six standard deviations below the limit for 240 minima: no pair at the limit is lost to the estimate.
 LEAST_AGREEMENT = 0.58
+TURNS = 2
 
 _rng = np.random.default_rng(75)
 _FACTORS = _rng.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -109,23 +110,26 @@ def _to_centres(members: DataFrame) -> DataFrame:
     return shared.groupBy("id").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("a")).select("a", F.col("id").alias("b"))
 
 
-def _across(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are still in different components and may be near duplicates.
+def _unresolved(members: DataFrame, near: DataFrame, sets: DataFrame) -> DataFrame:
+    """The buckets whose documents are in several components, with each bucket's largest one."""
+    found = components(near).withColumnRenamed("node", "id")
+    placed = members.join(found, "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
+    several = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+    bits = sets.select(F.col("doc_id").alias("id"), *(F.col("parity")[i].alias(f"p{i}") for i in range(8)))
+    return stored(placed.join(several.where("components > 1").drop("components"), "bucket").join(bits, "id"), "unresolved")
+
+
+def _pairs(placed: DataFrame, others: DataFrame) -> DataFrame:
+    """Documents outside their bucket's largest component, paired with ``others`` of the bucket.
 
-    Each bucket's largest component meets only the documents outside it, so a
-    large group of copies never meets itself. Sets of m and n shingles that are
-    75 % alike differ in (m + n) / 7 shingles at most; pairs whose parity bits
-    differ in more places are left out, which loses no link.
+    Sets of m and n shingles that are 75 % alike differ in (m + n) / 7 shingles at
+    most; pairs whose parity bits differ in more places are left out, which loses
+    no link.
     """
-    placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
-    mixed_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-    bits = sets.select(F.col("doc_id").alias("id"), *(F.col("parity")[i].alias(f"p{i}") for i in range(8)))
-    placed = stored(placed.join(mixed_buckets, "bucket").join(bits, "id"), "unresolved")
-    main = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    outside = placed.join(main, "bucket").where("component <> main").select("bucket", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), "main", *(F.col(f"p{i}").alias(f"q{i}") for i in range(8)))
+    outside = placed.where("component <> main").select("bucket", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), *(F.col(f"p{i}").alias(f"q{i}") for i in range(8)))
     apart = " + ".join(f"bit_count(p{i} ^ q{i})" for i in range(8))
     return (
-        outside.join(placed, "bucket")
+        outside.join(others, "bucket")
         .where("component <> cx AND (component = main OR x < id)")
         .where(f"{100 + PERCENT} * ({apart}) <= {100 - PERCENT} * (n + nx)")
         .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
@@ -133,6 +137,12 @@ def _across(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _delegates(placed: DataFrame, turn: int) -> DataFrame:
+    """One document of each bucket's largest component, another one each turn."""
+    row = F.struct(*placed.columns)
+    return placed.where("component = main").groupBy("bucket").agg(F.min_by(row, F.xxhash64("id", F.lit(turn))).alias("row")).select("row.*")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that share at least 75 % of their five-word shingles.
 
@@ -141,9 +151,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reachable over links) and ``kept`` (whether that is the document itself).
 
     Documents with equal shingle sets are one class, compared once. Each class is
-    first compared with one centre of its MinHash buckets; pairs of a bucket that
-    still lie in different components are compared next, so no link that would
-    join two components is left out.
+    first compared with one centre of its MinHash buckets and with single documents
+    of the largest components there, which joins large groups without all their
+    pairs. Last come all pairs of a bucket that still lie in different components,
+    so no link that would join two components is left out.
 
     Null texts and texts without words have no shingles and stay alone. Rows that
     repeat a doc_id count as one document. Rows without a doc_id get a null
@@ -157,8 +168,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(banded.join(shared, "bucket"), "buckets")
     sets = stored(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary, minima binary, parity array<long>"), "shingles")
     near = stored(_links(_to_centres(members), sets), "near")
-    rest = stored(_links(_across(members, components(near), sets), sets), "near")
-    found = components(near.union(rest))
+    for turn in range(TURNS):
+        placed = _unresolved(members, near, sets)
+        near = near.union(stored(_links(_pairs(placed, _delegates(placed, turn)), sets), "near"))
+    placed = _unresolved(members, near, sets)
+    found = components(near.union(stored(_links(_pairs(placed, placed), sets), "near")))
     groups = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("content", F.coalesce("component", "doc_id").alias("component"))
     return (
         prints.join(groups, "content", "left")

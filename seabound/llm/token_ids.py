@@ -6,7 +6,7 @@ import re
 from array import array
 from collections.abc import Sequence
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 700_000
 _SPACES = tuple(c + " " for c in map(chr, range(0x3001)) if c.isspace())
 _BREAK = re.compile(r" (?=\S)")
 # Byte-level vocabularies write a byte as the character of its number if that is
