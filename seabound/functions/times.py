@@ -33,9 +33,10 @@ def parse_time_text(col: Column | str) -> Column:
     """Parse ISO date or date-time text; text without a zone is UTC, a bare date is midnight.
 
     Accepts ``T`` or a space, an optional fraction and an optional ``Z`` or
-    offset. Anything else gives null.
+    offset. Anything else gives null, a time of day without a date too.
     """
-    return F.trim(_col(col)).try_cast("timestamp")
+    text = F.trim(_col(col))
+    return F.when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}"), text.try_cast("timestamp"))
 
 
 def end_exclusive(end: Column) -> Column:

@@ -89,8 +89,4 @@ def assign_bins(long: DataFrame, bins: DataFrame, closed: str = "both_open") ->
 
     ``closed='left'`` uses ``bin_lo <= pressure < bin_hi`` instead of the strict rule.
     """
-    cells = bin_cells(bins)
-    keyed = long.where(F.col("pressure").isNotNull()).withColumn("cell", F.floor("pressure").try_cast("int"))
-    joined = keyed.join(F.broadcast(cells), ["node", "cell"], "inner")
-    lower_ok = (F.col("bin_lo") <= F.col("pressure")) if closed == "left" else (F.col("bin_lo") < F.col("pressure"))
-    return joined.where(lower_ok & (F.col("pressure") < F.col("bin_hi"))).drop("cell")
+    return with_bins(long, bins, closed).where(F.col("bin_lo").isNotNull())

@@ -15,7 +15,9 @@ series' coefficients are a weighted sum of its means.
 from __future__ import annotations
 
 import math
+from functools import cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ MIN_R2 = 0.15  # below this, the raw monthly means are used instead of the fit
 STD_FRACTION_OF_SPAN = 0.01  # deviation used when a series has no positive deviation
 SIGMAS = 3.0
 
-_WEIGHTS: dict[int, DataFrame] = {}
 
 
 def month_of(time: Column) -> Column:
@@ -152,14 +153,8 @@ def _basis(t: float) -> list[float]:
     return row
 
 
-def harmonic_weights(spark: SparkSession) -> DataFrame:
-    """(mask, w): for each set of present months (bit m-1 for month m) with at least 4 months,
-    the 9 x 12 minimum-norm least-squares map from monthly means to coefficients."""
-    key = id(spark._jsparkSession) if hasattr(spark, "_jsparkSession") else id(spark)
-    if key in _WEIGHTS:
-        return _WEIGHTS[key]
-    import numpy as np
-
+@cache
+def _weight_rows() -> list[tuple[int, list[list[float]]]]:
     design = np.array([_basis(t) for t in range(MONTHS)])
     rows = []
     for mask in range(1 << MONTHS):
@@ -169,9 +164,13 @@ def harmonic_weights(spark: SparkSession) -> DataFrame:
         w = np.zeros((N_COEFS, MONTHS))
         w[:, idx] = np.linalg.pinv(design[idx])
         rows.append((mask, w.tolist()))
-    df = spark.createDataFrame(rows, "mask int, w array<array<double>>")
-    _WEIGHTS[key] = df
-    return df
+    return rows
+
+
+def harmonic_weights(spark: SparkSession) -> DataFrame:
+    """(mask, w): for each set of present months (bit m-1 for month m) with at least 4 months,
+    the 9 x 12 minimum-norm least-squares map from monthly means to coefficients."""
+    return spark.createDataFrame(_weight_rows(), "mask int, w array<array<double>>")
 
 
 def month_mask(means: Column) -> Column:

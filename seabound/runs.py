@@ -8,6 +8,8 @@ listing of what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -233,8 +235,24 @@ def climatology(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- threshold runs
 
 
-def derive_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    return thresholds.derive_thresholds(_tables(spark, folder))
+def derive_thresholds(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole catalogue, write its output and return the result rows.
+
+    ``out_dir`` (by default a new folder) gets the CSV tables and lookups, which
+    replace files of an earlier run. A new folder below it gets the Parquet tables
+    ``gross_range``, ``climatology`` and ``problems``: variables that cannot run, and
+    designators of samples that the catalogue lacks (status ``unknown_instrument``).
+    """
+    t, res = _results(spark, folder)
+    out_dir = out_dir or run_folder(spark, "threshold-run")
+    reports.write_files(reports.file_lines(res, t.catalog, _limits_text(t)), out_dir)
+    tables = f"{out_dir.rstrip('/')}/tables-{uuid.uuid4().hex[:12]}"
+    for test in ("gross_range", "climatology"):
+        res.where((F.col("status") == "ok") & (F.col("test") == test)).write.parquet(f"{tables}/{test}")
+    unknown = t.samples.select("ref_des").distinct().join(t.catalog.select("ref_des"), "ref_des", "left_anti")
+    unknown = unknown.select("ref_des", F.lit(None).cast("string").alias("parameter"), F.lit("unknown_instrument").alias("status"))
+    res.where("status <> 'ok'").select("ref_des", "parameter", "status").distinct().union(unknown).write.parquet(f"{tables}/problems")
+    return res
 
 
 def fixed_thresholds(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ so every job entry point pins the session time zone.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,15 +78,6 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.replace("file:", "", 1) if path.startswith("file:") else path, exist_ok=True)
-
-
 def materialize(df):
     """Cut the lineage of a small derived table (plan, bins, annotation segments).
 
