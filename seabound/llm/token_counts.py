@@ -14,7 +14,7 @@ KNOWN_WORDS = 600_000
 SPACE = "▁"
 # What an unknown character costs beyond the rarest piece.
 UNKNOWN = 10.0
-_BREAK = re.compile(" (?=[^ ])")
+_BREAK = re.compile("(?<=[^ ]) ")
 
 
 def unigram_pieces(model: str) -> dict[str, float]:
@@ -34,7 +34,7 @@ def unigram_pieces(model: str) -> dict[str, float]:
 class UnigramCounter:
     """Counts the pieces of the likeliest segmentation of each text.
 
-    A text is a row of pre-tokens, each a word with the space before it. Sorted,
+    A text is a row of pre-tokens, each a word with the spaces before it. Sorted,
     the distinct pre-tokens are the depth-first order of their trie: a pre-token
     goes on from the forward scores of the beginning it shares with the one before.
     Counts of complete pre-tokens are kept in ``known``, which is emptied when full.

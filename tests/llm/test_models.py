@@ -60,7 +60,10 @@ def test_fingerprints_and_next_documents(corpus):
     assert [r.next_text for r in rows] == [r.text for r in [*rows[1:], rows[0]]]
     assert all((r.spots == s.spots) for r in rows for s in rows if r.text == s.text)
     near = {r.doc_id: r.near for r in rows}
-    assert near[202] == near[203] == 1.0 and near[200] == 1.0 and near[1] == 0.0
+    assert near[202] == near[203] == near[200] == 1.0
+    for r in rows:
+        a, b = set(r.spots), set(r.next_spots)
+        assert r.near == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
 def test_top_k_equals_brute_force(spark):
