@@ -20,6 +20,8 @@ PERCENT = 75
 BANDS, ROWS = 48, 5
 # Six standard deviations below the limit for 240 minima: no pair at the limit is lost to the estimate.
 LEAST_AGREEMENT = 0.58
+# Bucket centres that a document is compared with before the pairs that these leave open.
+CENTRES = 3
 
 _rng = np.random.default_rng(75)
 _FACTORS = _rng.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -103,31 +105,45 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.mapInArrow(_confirmed, "a long, b long")
 
 
-def _to_centres(members: DataFrame) -> DataFrame:
-    """Pair each document with the bucket centre that it shares most bands with."""
-    shared = members.where("id <> centre").groupBy("id", "centre").count()
-    return shared.groupBy("id").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("a")).select("a", F.col("id").alias("b"))
+def _bits(sets: DataFrame, node: str, prefix: str) -> DataFrame:
+    """The parity bits of each document as eight columns."""
+    return sets.select(F.col("doc_id").alias(node), *(F.col("parity")[i].alias(f"{prefix}{i}") for i in range(8)))
+
+
+# In how many places the parity bits of two documents differ, and whether that rules out a link: sets of m and n
+# shingles that are 75 % alike differ in (m + n) / 7 shingles at most.
+_APART = " + ".join(f"bit_count(p{i} ^ q{i})" for i in range(8))
+_POSSIBLE = f"{100 + PERCENT} * ({_APART}) <= {100 - PERCENT} * (n + m)"
+
+
+def _to_centres(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pair each document with the nearest of the centres of its buckets.
+
+    Every bucket draws its own centre, so the members of a large group meet
+    different ones and grow together without all their pairs.
+    """
+    pairs = members.select("id", "n", F.col("centre.id").alias("a"), F.col("centre.n").alias("m")).where("id <> a").distinct()
+    near = pairs.join(_bits(sets, "id", "p"), "id").join(_bits(sets, "a", "q"), "a").where(_POSSIBLE)
+    # A document has one centre per band at most.
+    nearest = near.groupBy("id").agg(F.slice(F.array_sort(F.collect_set(F.struct(F.expr(_APART).alias("apart"), "a"))), 1, CENTRES).alias("centres"))
+    return nearest.select(F.explode("centres.a").alias("a"), F.col("id").alias("b"))
 
 
 def _across(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of one bucket that are still in different components and may be near duplicates.
 
     Each bucket's largest component meets only the documents outside it, so a
-    large group of copies never meets itself. Sets of m and n shingles that are
-    75 % alike differ in (m + n) / 7 shingles at most; pairs whose parity bits
-    differ in more places are left out, which loses no link.
+    large group of copies never meets itself.
     """
     placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
     mixed_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-    bits = sets.select(F.col("doc_id").alias("id"), *(F.col("parity")[i].alias(f"p{i}") for i in range(8)))
-    placed = stored(placed.join(mixed_buckets, "bucket").join(bits, "id"), "unresolved")
+    placed = stored(placed.join(mixed_buckets, "bucket").join(_bits(sets, "id", "p"), "id"), "unresolved")
     main = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    outside = placed.join(main, "bucket").where("component <> main").select("bucket", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), "main", *(F.col(f"p{i}").alias(f"q{i}") for i in range(8)))
-    apart = " + ".join(f"bit_count(p{i} ^ q{i})" for i in range(8))
+    outside = placed.join(main, "bucket").where("component <> main").select("bucket", F.col("id").alias("x"), F.col("n").alias("m"), F.col("component").alias("cx"), "main", *(F.col(f"p{i}").alias(f"q{i}") for i in range(8)))
     return (
         outside.join(placed, "bucket")
         .where("component <> cx AND (component = main OR x < id)")
-        .where(f"{100 + PERCENT} * ({apart}) <= {100 - PERCENT} * (n + nx)")
+        .where(_POSSIBLE)
         .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
         .distinct()
     )
@@ -141,7 +157,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reachable over links) and ``kept`` (whether that is the document itself).
 
     Documents with equal shingle sets are one class, compared once. Each class is
-    first compared with one centre of its MinHash buckets; pairs of a bucket that
+    first compared with the nearest centres of its MinHash buckets; pairs of a bucket that
     still lie in different components are compared next, so no link that would
     join two components is left out.
 
@@ -153,10 +169,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prints = stored(texts.mapInArrow(_fingerprints, "doc_id long, n_shingles long, content binary, bands array<long>"), "fingerprints")
     classes = prints.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
     banded = prints.join(classes, ["content", "doc_id"], "left_semi").select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
-    shared = banded.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre <> last").drop("last")
+    centre = F.min_by(F.struct("id", "n"), F.xxhash64("id", "bucket")).alias("centre")
+    shared = banded.groupBy("bucket").agg(centre, F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last").select("bucket", "centre")
     members = stored(banded.join(shared, "bucket"), "buckets")
     sets = stored(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary, minima binary, parity array<long>"), "shingles")
-    near = stored(_links(_to_centres(members), sets), "near")
+    near = stored(_links(_to_centres(members, sets), sets), "near")
     rest = stored(_links(_across(members, components(near), sets), sets), "near")
     found = components(near.union(rest))
     groups = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("content", F.coalesce("component", "doc_id").alias("component"))
