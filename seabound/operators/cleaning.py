@@ -348,10 +348,10 @@ def flag_long(
     end_text: Column,
     lookup: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Flags, window test and cleaned value for long rows that no longer carry QC flags.
+    """Annotation flags, window test and cleaned value for long rows.
 
-    Used for downsampled points: ``long`` holds ``ref_des``, ``parameter``,
-    ``time`` and ``value``; ``end_text`` is the end of the analysis window
+    Used for downsampled series: ``long`` holds ``ref_des``, ``parameter``,
+    ``time``, ``value`` and ``qc_fail`` (whether upstream QC failed the value); ``end_text`` is the end of the analysis window
     as text (a cut-off or the coverage end). No row is dropped.
     """
     with_segments = attach_annotations(long, annotations, parameter_ids, catalog, lookup)
@@ -359,8 +359,7 @@ def flag_long(
         "*",
         F.when(F.col("time").isNotNull(), rollup_flag()).alias("rollup_flag"),
         F.when(F.col("time").isNotNull(), param_flag()).alias("param_flag"),
-        F.lit(False).alias("qc_fail"),
         in_window(start, end_text).alias("in_window"),
     ).drop("segs", "tails")
-    masked = (F.col("rollup_flag") == 4) | (F.col("param_flag") >= 3)
+    masked = F.col("qc_fail") | (F.col("rollup_flag") == 4) | (F.col("param_flag") >= 3)
     return flagged.withColumn("clean_value", F.when(F.col("in_window") & ~masked, F.col("value")))
