@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import Path
 
 KNOWN_WORDS = 700_000
 _SPACES = tuple(c + " " for c in map(chr, range(0x3001)) if c.isspace())
@@ -12,7 +14,7 @@ _BREAK = re.compile(r" (?=\S)")
 # Byte-level vocabularies write a byte as the character of its number if that is
 # visible, and the other bytes, in order, as the characters from 256 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
-_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+_BYTES = {chr(b): b for b in range(256) if b not in _HIDDEN} | {chr(256 + i): b for i, b in enumerate(_HIDDEN)}
 _loaded: dict[str, WordEncoder] = {}
 
 
@@ -23,6 +25,24 @@ def encoder(path: str) -> WordEncoder:
     return _loaded[path]
 
 
+def _merger(path: str) -> Callable[[str], list[int]]:
+    """The merges of a tokenizer file, applied to a whole string without splitting it first.
+
+    tiktoken merges single words several times faster than tokenizers. It takes
+    the lowest id first, so ids must rise in the order of the merges.
+    """
+    from tiktoken import Encoding
+
+    model = json.loads(Path(path).read_text(encoding="utf-8"))["model"]
+    merges = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"]]
+    merged = [model["vocab"][piece] for piece in merges]
+    if merged != sorted(merged):
+        raise ValueError(f"token ids do not follow the order of the merges: {path}")
+    letters = [piece for piece in model["vocab"] if len(piece) == 1]
+    ranks = {bytes(_BYTES[c] for c in piece): model["vocab"][piece] for piece in letters + merges}
+    return Encoding(Path(path).stem, pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class WordEncoder:
     """Encodes texts word by word.
 
@@ -36,7 +56,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.merged = _merger(path)
         self.ends = {c: array("I", self.tokenizer.encode(c, add_special_tokens=False).ids).tobytes() for c in ".,"}
         self.known: dict[str, bytes] = {}
 
@@ -73,4 +93,4 @@ class WordEncoder:
 
     def _word_ids(self, word: str) -> bytes:
         """The ids of a space and a word of letters, which the tokenizer never splits."""
-        return array("I", [token.id for token in self.model.tokenize((b" " + word.encode()).decode("latin-1").translate(_LETTERS))]).tobytes()
+        return array("I", self.merged(" " + word)).tobytes()
