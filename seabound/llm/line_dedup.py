@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seabound.llm.batches import parts
 from seabound.llm.storage import stored
 
 LEAST_CHARS = 20
@@ -94,6 +95,10 @@ def _union(tables: list[DataFrame]) -> DataFrame:
 
 
 def _without(text: pa.Array, dropped: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_cleaned(*some) for some in zip(parts(text), parts(dropped))])
+
+
+def _cleaned(text: pa.Array, dropped: pa.Array) -> pa.Array:
     texts, counts, gone = [], [], []
     for one, keys in zip(text, dropped):
         lines, own = _line_keys(one.as_py())

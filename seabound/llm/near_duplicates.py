@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seabound.llm.batches import parts
 from seabound.llm.components import components
 from seabound.llm.shingles import mixed, shingle_set
 from seabound.llm.storage import stored
@@ -72,7 +74,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    # Sets are larger than their texts, so few of them are held at a time.
+    for batch in chain.from_iterable(map(parts, batches)):
         sets = [shingle_set(text.as_py(), WIDTH) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
             [

@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seabound.llm.batches import parts
 from seabound.llm.storage import stored
 from seabound.llm.token_ids import encoder
 
 TOKENS = 2048
 GROUP = 20_000
-TEXTS_AT_ONCE = 256
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -32,9 +32,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = TOKENS, end: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                some = batch.slice(at, TEXTS_AT_ONCE)
+        for batch in filter(len, batches):
+            for some in parts(batch):
                 rows = []
                 for doc, ids in zip(some.column("doc_id").to_pylist(), encode([x or "" for x in some.column("text").to_pylist()])):
                     ids += last
