@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seabound.llm.storage import stored
+
 # Frequent function words of English, German, French and Spanish.
 ANCHORS = (
     "the of and to in a is that it was for on are with as by at from this or an be not have "
@@ -45,6 +47,38 @@ def as_text(spots: Column) -> Column:
     return F.array_join(F.transform(spots, lambda x: F.lpad(F.lower(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), "")
 
 
+def similar(docs: DataFrame, least: float = 0.75) -> DataFrame:
+    """How many different fingerprints are at least ``least`` alike to each document's own.
+
+    Returns one row per row of ``docs``: ``doc_id``, ``class_id`` (the smallest
+    doc_id with the same fingerprint) and ``n_links``. Fingerprints are dealt by
+    length and compared only if their lengths allow the likeness and their rarest
+    signatures meet: of n signatures, alike ones share one of the n - least * n + 1
+    rarest. So no similar pair is missed, and frequent signatures bring none together.
+
+    Null texts and texts without words are one class without links. In an empty
+    table the result is empty.
+    """
+    spots = signatures(F.col("text"))
+    prints = stored(docs.select("doc_id", spots.alias("spots")).withColumn("print", F.md5(as_text(F.col("spots")))), "signatures")
+    classes = stored(prints.groupBy("print").agg(F.min("doc_id").alias("class_id"), F.first("spots").alias("spots")), "classes")
+    single = classes.select("print", F.size("spots").alias("n"), F.explode("spots").alias("spot"))
+    by_rarity = F.array_sort(F.collect_list(F.struct("count", "spot")))
+    rarest = F.slice(by_rarity, 1, F.col("n") - F.ceil(least * F.col("n") - 1e-9).cast("int") + 1)
+    keys = single.join(single.groupBy("spot").count(), "spot").groupBy("print", "n").agg(rarest.alias("rarest"))
+    keys = stored(keys.select("print", "n", F.explode("rarest.spot").alias("spot")), "rarest")
+    length = lambda n: F.floor(F.log2(n) / F.log2(F.lit(1 / least)) + 1e-9)
+    longer = keys.select("spot", length(F.col("n")).alias("length"), F.col("print").alias("b"), F.col("n").alias("m"))
+    shorter = keys.select("spot", F.explode(F.sequence(length(F.col("n")), length(F.col("n") / least))).alias("length"), F.col("print").alias("a"), "n")
+    possible = (F.col("n") >= least * F.col("m") - 1e-9) & ((F.col("n") < F.col("m")) | (F.col("n") == F.col("m")) & (F.col("a") < F.col("b")))
+    pairs = shorter.join(longer, ["spot", "length"]).where(possible).select("a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("print").alias(side), F.col("spots").alias(f"spots_{side}")), side)
+    links = pairs.where(likeness(F.col("spots_a"), F.col("spots_b")) >= least).select(F.explode(F.array("a", "b")).alias("print")).groupBy("print").agg(F.count("*").alias("n_links"))
+    found = classes.select("print", "class_id").join(links, "print", "left")
+    return prints.join(found, "print").select("doc_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def with_next(docs: DataFrame, added: dict[str, Column]) -> DataFrame:
     """Give each document the values of the next one by ascending doc_id, and the last one those of the first.
 

@@ -11,6 +11,7 @@ from seabound.llm.line_dedup import LineRuns, drop_repeated_lines
 from seabound.llm.mixture import mix, repeated, water_fill
 from seabound.llm.near_duplicates import near_duplicates
 from seabound.llm.packing import best_fit, pack, token_pieces
+from seabound.llm.spot_signatures import signatures, similar
 from seabound.llm.token_ids import WordEncoder
 
 
@@ -123,3 +124,18 @@ def test_license_notices_are_found(spark):
         "doc_id long, text string",
     )
     assert sorted((r.doc_id, r.license, r.first_word) for r in scan_licenses(docs).collect()) == [(1, "mit", 300), (5, "all-rights-reserved", 0), (6, "gpl-3.0", 0)]
+
+
+def test_similar_fingerprints_equal_brute_force(spark, corpus):
+    # Made-up texts in which common words stand before changing ones.
+    words = [f"the w{i} of x{i}" for i in range(40)]
+    edited = [(1000 + i, " ".join(words[i % 7 : 40 - i % 5] + [f"and y{i}"] * (i % 3))) for i in range(30)]
+    docs = corpus.select("doc_id", "text").union(spark.createDataFrame([*edited, (2000, "the"), (2001, "the"), (2002, "?!")], "doc_id long, text string"))
+    rows = [(r.doc_id, frozenset(r.spots)) for r in docs.select("doc_id", signatures(docs.text).alias("spots")).collect()]
+    prints = {spots for _, spots in rows}
+    links = {x: sum(x != y and len(x & y) >= 0.75 * len(x | y) for y in prints) for x in prints}
+    smallest = {x: min((i for i, y in rows if x == y and i is not None), default=None) for x in prints}
+    found = sorted(((r.doc_id, r.class_id, r.n_links) for r in similar(docs).collect()), key=str)
+    assert found == sorted(((i, smallest[x], links[x]) for i, x in rows), key=str)
+    assert max(n for *_, n in found) > 5
+    assert similar(docs.limit(0)).count() == 0
