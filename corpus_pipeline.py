@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept and returns documents
-with the same columns; the last one returns their pieces in training sequences.
+with the same columns; the last one returns their pieces, as token ids, in training
+sequences.
 """
 
 from __future__ import annotations

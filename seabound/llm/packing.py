@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,7 +16,7 @@ from seabound.llm.token_ids import encoder
 
 TOKENS = 2048
 GROUP = 20_000
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = TOKENS, end: int = 0) -> DataFrame:
@@ -25,8 +24,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = TOKENS, end: int
 
     A document of more than ``tokens`` ids becomes pieces of that length, the
     first one shorter if need be. Returns ``doc_id``, ``piece`` (from 0), ``start``
-    (the document's ids before it), ``length`` and ``ids_crc32`` of its ids as
-    little-endian unsigned 32-bit integers. Null texts are empty ones.
+    (the document's ids before it), ``length`` and ``ids``, its ids as little-endian
+    unsigned 32-bit integers. Null texts are empty ones.
     """
     last = np.array([end], "<u4").tobytes()
 
@@ -39,8 +38,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = TOKENS, end: int
                     ids += last
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % tokens + 1, n + 1, tokens)]
-                    rows += [(doc, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows += [(doc, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
 
@@ -88,20 +87,25 @@ def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int, weight
 def pack(pieces: DataFrame, tokens: int = TOKENS, documents: int | None = None, cost: int | None = None) -> DataFrame:
     """Assign each piece to a sequence and a place in it.
 
-    Adds ``sequence_id`` and ``offset`` to the columns of ``token_pieces``. Without
-    limits on documents and attention cost only the tokens bind. Pieces are packed
-    in random groups of about 20,000, so a task's work is bounded, and a group
-    wastes at most the room of its last sequences.
+    Adds ``sequence_id`` and ``offset`` to the columns of ``token_pieces``, so the ids
+    of a sequence are those of its pieces in order of ``offset``. Without limits on
+    documents and attention cost only the tokens bind. Pieces are packed in random
+    groups of about 20,000, so a task's work is bounded, and a group wastes at most
+    the room of its last sequences. Packing sees only lengths; the ids join afterwards.
     """
-    pieces = stored(pieces, "pieces")
+    columns = pieces.columns
+    # Rows that repeat a doc_id are told apart by a number, and ordered by their ids.
+    pieces = stored(pieces.withColumns({"row": F.monotonically_increasing_id(), "digest": F.crc32("ids")}), "pieces", "zstd")
     groups = max(1, round(pieces.count() / GROUP))
 
     def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable", ignore_index=True)
+        group = group.sort_values(["doc_id", "piece", "digest"], kind="stable", ignore_index=True)
         bins = best_fit(group["length"].to_numpy(), tokens, documents or tokens, cost or tokens**2)
         group["sequence_id"] = bins + (int(key[0]) << 32)
         group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
-        return group.drop(columns="group")
+        return group[["row", "sequence_id", "offset"]]
 
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return grouped.groupBy("group").applyInPandas(fill, f"{_PIECES}, sequence_id long, offset long")
+    grouped = pieces.select("row", "doc_id", "piece", "length", "digest", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group"))
+    places = grouped.groupBy("group").applyInPandas(fill, "row long, sequence_id long, offset long")
+    # Hashing the places spares a sort of the ids.
+    return pieces.join(places.hint("shuffle_hash"), "row").select(*columns, "sequence_id", "offset")

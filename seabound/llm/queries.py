@@ -49,8 +49,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document piece in training sequences of 2048 tokens."""
-    return pack(token_pieces(table(spark, folder, "documents"), tokenizer_file(BYTE_BPE)))
+    """Place of every document piece in training sequences of 2048 tokens, and a digest of its ids."""
+    packed = pack(token_pieces(table(spark, folder, "documents"), tokenizer_file(BYTE_BPE)))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

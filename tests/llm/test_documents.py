@@ -11,6 +11,7 @@ from seabound.llm.line_dedup import LineRuns, drop_repeated_lines
 from seabound.llm.mixture import mix, repeated, water_fill
 from seabound.llm.near_duplicates import near_duplicates
 from seabound.llm.packing import best_fit, pack, token_pieces
+from seabound.llm.queries import packed_sequences
 from seabound.llm.spot_signatures import signatures, similar
 from seabound.llm.token_ids import WordEncoder
 
@@ -99,14 +100,23 @@ def test_packing_keeps_every_token_once(corpus, tokenizers):
     for row in corpus.collect():
         ids = encoder.encode([row.text or ""])[0] + bytes(4)
         starts = [0, *range((len(ids) // 4 - 1) % 2048 + 1, len(ids) // 4, 2048)]
-        want += [(row.doc_id or 0, k, a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids) // 4]))]
-    assert sorted(zip(found.doc_id.fillna(0).astype(int), found.piece, found.start, found.ids_crc32)) == sorted(want)
+        want += [(row.doc_id or 0, k, a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids) // 4]))]
+    assert sorted(zip(found.doc_id.fillna(0).astype(int), found.piece, found.start, found.ids.map(bytes))) == sorted(want)
+    assert (found.ids.map(len) == 4 * found.length).all()
     found = found.sort_values(["sequence_id", "offset"])
     assert (found.groupby("sequence_id").length.cumsum() - found.length == found.offset).all()
     assert found.groupby("sequence_id").length.sum().max() <= 2048
     assert found.sequence_id.nunique() <= found.length.sum() / 2048 + 2
 
 
+def test_packed_sequences_have_a_digest_of_their_ids(spark, corpus, tokenizers, scratch, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizers)
+    corpus.write.parquet(f"{scratch}/documents.parquet")
+    pieces = token_pieces(corpus, f"{tokenizers}/byte_bpe_50k.json").collect()
+    found = packed_sequences(spark, scratch).collect()
+    assert sorted((r.doc_id or 0, r.start, r.ids_crc32) for r in found) == sorted((r.doc_id or 0, r.start, zlib.crc32(r.ids)) for r in pieces)
+
+
 def test_best_fit_keeps_every_limit():
     lengths = np.array([600, 500, 400, 300, 200, 100, 50, 50])
     for rule in ("norm", "dot"):
