@@ -11,10 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seabound.llm.mixture import water_fill
+
 UNDETERMINED = "und"
 ORDERS = 3
 BUCKETS = 1 << 16
 SAMPLE = 4000
+LEAST_OF_EACH = 50
 EPOCHS = 3
 _LETTER = re.compile(r"[^\W\d_]")
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -106,23 +109,33 @@ def train(docs: DataFrame, learn: Column) -> LanguageModel:
     """Learn from the rows of ``docs`` that ``learn`` picks and whose ``lang`` is not null.
 
     Document frequencies cover all of these rows; the weights are fitted to a
-    seeded sample of at most 4,000 of them, a fifth of which sets the temperature.
-    Without such rows the model knows no language.
+    seeded sample of about 4,000 of them, a fifth of which sets the temperature. Every
+    language gets an equal part of the sample, about 50 rows at least, or all its rows
+    if it has fewer; the bias then restores the true shares. Without such rows the
+    model knows no language.
     """
     docs = docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     found = docs.select("text").mapInArrow(_frequencies, "ngram int, documents long").groupBy("ngram").agg(F.sum("documents").alias("documents")).toPandas()
-    total = docs.count()
+    sizes = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0))
+    total = sum(sizes.values())
     idf = np.full(BUCKETS, np.log(1 + total))
     idf[found["ngram"]] = np.log((1 + total) / (1 + found["documents"])) + 0.1
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(SAMPLE).distinct()
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("text", "lang").mapInArrow(_counts, "lang string, ngrams array<int>, shares array<float>").toPandas()
+    most = max(LEAST_OF_EACH, *water_fill(SAMPLE, [1] * len(sizes), list(sizes.values())))
+    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, most / n))))
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(3)), F.lit(1 << 40)) / (1 << 40)
+    sample = docs.where(draw < shares[F.col("lang")]).select("text", "lang").mapInArrow(_counts, "lang string, ngrams array<int>, shares array<float>").toPandas()
     sample = sample.sort_values(["lang"], kind="stable", ignore_index=True)
     languages = sorted(set(sample["lang"]))
-    if not languages:
-        return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0))
     rows = [(np.append(at, BUCKETS), np.append(share * idf[at] * 10, 0.1), languages.index(lang)) for lang, at, share in zip(sample["lang"], sample["ngrams"], sample["shares"]) if len(at)]
     order = np.random.default_rng(3).permutation(len(rows))
-    fitted, held = order[len(order) // 5 :], order[: len(order) // 5]
+    # Every fifth row of a language is held, so that each language is fitted.
+    turn = np.zeros(len(languages), int)
+    fitted, held = [], []
+    for i in order:
+        turn[rows[i][2]] += 1
+        (fitted if turn[rows[i][2]] % 5 else held).append(i)
     model = FollowTheLeader(len(languages))
     for _ in range(EPOCHS):
         for i in fitted:
@@ -133,7 +146,9 @@ def train(docs: DataFrame, learn: Column) -> LanguageModel:
     heats = np.geomspace(0.05, 20, 60)
     loss = [-np.log(_softmax(logits / t)[np.arange(len(labels)), labels] + 1e-12).sum() for t in heats]
     heat = heats[int(np.argmin(loss))] if len(labels) else 1.0
-    return LanguageModel(languages, np.ascontiguousarray((w[:-1] * idf[:, None] * 10 / heat).T, np.float32), w[-1] * 0.1 / heat)
+    drawn = sample["lang"].value_counts()
+    prior = np.log([sizes[lang] / total * len(sample) / drawn[lang] for lang in languages])
+    return LanguageModel(languages, np.ascontiguousarray((w[:-1] * idf[:, None] * 10 / heat).T, np.float32), w[-1] * 0.1 / heat + prior)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -29,6 +29,16 @@ def test_models_without_training_rows(corpus):
     assert scored.where("predicted = 1").count() == 0 and scored.count() == corpus.count()
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    # Made-up texts of two languages; four texts are of the second, far fewer than a sample of all would meet.
+    monkeypatch.setattr(language_id, "SAMPLE", 100)
+    words = lambda letters, i: " ".join(letters[(i * k) % 7 :][:4] + letters[(i + k) % 9 :][:3] for k in range(1, 40))
+    rows = [(i, words("abcdefghiklm", i), "aa") for i in range(3_000)] + [(20_000 + i, words("nopqrstuvwxyz", i), "bb") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    model = language_id.train(docs, F.lit(True))
+    assert [model.predict(words(letters, 5_000))[0] for letters in ("abcdefghiklm", "nopqrstuvwxyz")] == ["aa", "bb"]
+
+
 def test_misspelt_words_share_subwords():
     bags = [["nice", "day", "horrible"] if i % 2 else ["nice", "day", f"word{i}"] for i in range(1280)]
     model = toxicity.fit(bags, np.arange(1280) % 2)
