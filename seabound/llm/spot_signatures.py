@@ -24,13 +24,16 @@ def signatures(text: Column) -> Column:
 
     A signature is a common word and the next content words, up to three among the
     eight words that follow. The start of the text counts as a common word, so every
-    text with a word has a signature. Null texts and texts without words have none.
+    text with a word has a signature. So does a word after three that are not common:
+    every word is part of a signature, in any language. Null texts and texts without
+    words have none.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
     chain = lambda all_words, start: F.slice(F.filter(F.slice(all_words, start, REACH), lambda w: ~w.isin(ANCHORS)), 1, CHAIN)
+    far = lambda all_words, i: (i >= CHAIN) & ~F.exists(F.slice(all_words, F.greatest(F.lit(1), i - CHAIN + 1), CHAIN), lambda w: w.isin(ANCHORS))
     spots = lambda ws: F.concat(
         F.when(F.size(ws) > 0, F.array(F.hash(F.slice(ws, 1, CHAIN)))).otherwise(F.array().cast("array<int>")),
-        F.array_compact(F.transform(ws, lambda w, i: F.when(w.isin(ANCHORS), F.hash(w, chain(ws, i + 2))))),
+        F.array_compact(F.transform(ws, lambda w, i: F.when(w.isin(ANCHORS) | far(ws, i), F.hash(w, chain(ws, i + 2))))),
     )
     # A lambda variable holds the words, so that they are split once.
     return F.array_sort(F.array_distinct(F.transform(F.array(words), spots)[0]))

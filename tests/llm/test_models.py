@@ -76,6 +76,15 @@ def test_fingerprints_and_next_documents(corpus):
         assert r.near == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
+def test_every_word_counts_in_a_fingerprint(spark):
+    # Made-up texts without common words of the listed languages, and one with some.
+    words = [f"slovo{i}" for i in range(30)]
+    some = ["the" if i % 11 == 5 else w for i, w in enumerate(words)]
+    rows = [(" ".join([*own[:i], "jine", *own[i + 1 :]]),) for own in (words, some) for i in range(30)]
+    found = spark.createDataFrame(rows, "text string").select(signatures(F.col("text")).alias("spots")).collect()
+    assert len({tuple(r.spots) for r in found}) == 60
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, [round(x, 2) for x in rng.normal(0, 0.3, 6).tolist()]) for i in range(60)] + [(60, [0.5] * 6), (61, [0.5] * 6), (62, None), (63, [0.1, None]), (64, [float("nan")]), (65, [1.0, 2.0]), (66, [])]
