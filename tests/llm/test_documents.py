@@ -136,6 +136,28 @@ def test_license_notices_are_found(spark):
     assert sorted((r.doc_id, r.license, r.first_word) for r in scan_licenses(docs).collect()) == [(1, "mit", 300), (5, "all-rights-reserved", 0), (6, "gpl-3.0", 0)]
 
 
+def test_related_licenses_are_told_apart(spark):
+    # Made-up texts around real notices.
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": ["gpl-2.0"],
+        "Released under the GNU General Public License.": ["gpl"],
+        header.format(""): ["gpl-header"],
+        header.format("Lesser "): ["lgpl-header"],
+        header.format("Affero "): ["agpl-header"],
+        "Licensed under the MIT License.": ["mit"],
+        "Licensed under the MIT License. Licensed under the Apache License, Version 2.0.": ["apache-2.0", "mit"],
+        "Subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["cc-by-nc-sa-4.0"],
+        "Licensed under CC BY 3.0.": ["cc-by-3.0"],
+        "Available under the ISC License": ["isc"],
+        "Available under CC0 1.0": ["cc0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {text: sorted(r.license for r in found if r.doc_id == i) for i, text in enumerate(texts)} == texts
+
+
 def test_similar_fingerprints_equal_brute_force(spark, corpus):
     # Made-up texts in which common words stand before changing ones.
     words = [f"the w{i} of x{i}" for i in range(40)]
