@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seabound.llm import language_id, toxicity
+from seabound.llm.fill_middle import fill_in_middle, restored
+from seabound.llm.jaccard_join import similar_sets
 from seabound.llm.license_scan import scan_licenses
 from seabound.llm.line_dedup import drop_repeated_lines
 from seabound.llm.mixture import mix
@@ -17,6 +19,7 @@ from seabound.llm.packing import pack, token_pieces
 from seabound.llm.spot_signatures import as_text, likeness, signatures, with_next
 from seabound.llm.token_counts import count_tokens, unigram_pieces
 from seabound.llm.vector_search import top_k
+from seabound.llm.whitening import whiten
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
@@ -119,3 +122,29 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document under a unigram vocabulary."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return count_tokens(docs, unigram_pieces(tokenizer_file(PIECES))).select("doc_id", "n_tokens")
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged for fill-in-the-middle training, and digests of the new and restored text."""
+    moved = fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the sixteen strongest principal directions, one row per direction."""
+    white = whiten(table(spark, folder, "embeddings"))
+    rows = white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def similar_document_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document over links between five-word shingle sets that are at least 80 % alike."""
+    return similar_sets(table(spark, folder, "documents"))
