@@ -6,10 +6,12 @@ filter). The rest is skipped by what sets have in common:
 
 * A list is cut into blocks by set size. The later an n-gram stands in a set, the less
   can still be shared, so a set visits only the blocks that its position leaves within reach.
-* Each block has a leader, and every set is compared with its leaders first. What
-  separates a set from its leader is kept: two sets with the same leader differ exactly
-  where these differences do, so their answer follows without their n-grams.
-* Sets that these answers have joined to one component are not compared again.
+* Each block has two leaders, the set with the fewest n-grams of its own and a random one.
+  Every set is compared with the nearest of its leaders first. What separates a set from
+  its leader is kept: two sets with the same leader differ exactly where these differences
+  do, so their answer follows without their n-grams.
+* Sets that these answers have joined to one component are not compared again, nor are
+  sets whose parity bits prove them apart.
 """
 
 from __future__ import annotations
@@ -26,13 +28,14 @@ from pyspark.sql import functions as F
 from seabound.llm.batches import parts
 from seabound.llm.components import components
 from seabound.llm.hot_keys import join_counted
+from seabound.llm.near_duplicates import parity
 from seabound.llm.shingles import shingle_set
 from seabound.llm.storage import stored
 
 WIDTH = 5
 PERCENT = 80
-# Only n-grams whose hash lies in this part of the range are counted; all others rank behind them.
-COUNTED = 0.4
+# Only n-grams with a hash below this are counted, three in ten; all others rank behind them, by hash.
+COUNTED = int(0.3 * 2**64)
 # Leaders that a set is compared with before the pairs that these leave open.
 LEADERS = 3
 # At most this many n-grams, or sets with copies, are sent to the rows that hold them.
@@ -48,7 +51,7 @@ def _columns(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 _PRINTS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("content", pa.binary()), ("ngrams", pa.list_(pa.int64()))])
-_SETS = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("ngrams", pa.binary())])
+_SETS = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("ngrams", pa.binary()), ("parity", pa.list_(pa.int64()))])
 _ANSWERS = pa.schema([("id", pa.int64()), ("leader", pa.int64()), ("apart", pa.int64()), ("linked", pa.bool_()), ("difference", pa.binary())])
 
 
@@ -65,9 +68,8 @@ def _prints(width: int, percent: int):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ngrams = shingle_set(text.as_py(), width)
-                counted = int(np.searchsorted(ngrams, np.uint64(COUNTED * 2**63) * np.uint64(2)))
-                least = first_ngrams(len(ngrams), percent) if len(ngrams) else 0
-                rows.append((doc, len(ngrams), _content(ngrams), (ngrams[:counted] if counted >= least else ngrams).view(np.int64)))
+                counted = int(np.searchsorted(ngrams, np.uint64(COUNTED)))
+                rows.append((doc, len(ngrams), _content(ngrams), ngrams[: max(counted, first_ngrams(len(ngrams), percent))].view(np.int64)))
             yield _columns(rows, _PRINTS)
 
     return run
@@ -79,7 +81,7 @@ def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(parts, batches)):
             found = zip(batch.column("doc_id").to_pylist(), batch.column("content").to_pylist(), (shingle_set(x.as_py(), width) for x in batch.column("text")))
-            yield _columns([(doc, len(x), x.tobytes()) for doc, content, x in found if _content(x) == content], _SETS)
+            yield _columns([(doc, len(x), x.tobytes(), parity(x)) for doc, content, x in found if _content(x) == content], _SETS)
 
     return run
 
@@ -115,24 +117,26 @@ def _linked(percent: int):
     return run
 
 
-def index_lists(chosen: DataFrame, percent: int) -> DataFrame:
+def index_lists(prints: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
     """The blocks that each set enters: ``ngram``, ``block``, ``id``, ``n``, ``place`` and ``home``.
 
-    ``chosen`` has one row per distinct set: ``id``, ``n`` and ``ngrams``. ``place`` is the
-    n-gram's place in the set, rare n-grams first. A set is at home in the block of its
-    own size and visits those of larger sets within its reach.
+    ``prints`` has the ``ngrams`` of all texts, ``chosen`` one row per distinct set: ``id``,
+    ``mark``, ``n`` and ``known`` (how many n-grams it gave). ``place`` is the n-gram's
+    place in the set, rare n-grams first. A set is at home in the block of its own size
+    and visits those of larger sets within its reach.
     """
-    postings = stored(chosen.select("id", F.explode("ngrams").alias("ngram")), "postings")
-    counted = postings.where("ngram >= 0")
-    counts = stored(counted.groupBy("ngram").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "ngram-counts")
-    shared = join_counted(counted, counts, "ngram", counted.count(), COMMON).select("id", F.struct(F.lit(0).alias("late"), "copies", "ngram").alias("rank"))
-    late = postings.where("ngram < 0").select("id", F.struct(F.lit(1).alias("late"), F.lit(0).cast("long").alias("copies"), "ngram").alias("rank"))
-    ranked = shared.union(late).groupBy("id").agg(F.array_sort(F.collect_list("rank")).alias("ranked"))
+    postings = prints.select(F.col("doc_id").alias("id"), F.xxhash64("content").alias("mark"), F.explode("ngrams").alias("ngram"))
+    early = F.col("ngram").between(0, COUNTED - 1)
+    counts = stored(postings.where(early).groupBy("ngram").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "ngram-counts")
+    total = prints.agg(F.coalesce(F.sum(F.size("ngrams")), F.lit(0))).first()[0]
+    rank = lambda late, copies: F.struct(F.lit(late).alias("late"), copies.alias("copies"), "ngram").alias("rank")
+    shared = join_counted(postings.where(early), counts, "ngram", total, COMMON).select("id", "mark", rank(0, F.col("copies")))
+    late = postings.where(~early).select("id", "mark", rank(1, F.lit(0).cast("long")))
+    # Rows that repeat a document repeat its n-grams.
+    ranked = shared.union(late).groupBy("id", "mark").agg(F.array_distinct(F.array_sort(F.collect_list("rank"))).alias("ranked"))
     # N-grams that no other set holds come first; they take up places but need no list.
-    own = F.col("known") - F.size("ranked")
-    first = F.expr(f"n - ceil({percent} * n / 100) + 1")
-    sizes = chosen.select("id", "n", F.size("ngrams").alias("known"))
-    placed = ranked.join(sizes, "id").where(own < first).select("id", "n", own.alias("own"), F.posexplode(F.expr(f"slice(ranked, 1, int(n - ceil({percent} * n / 100) + 1 - known + size(ranked)))")).alias("at", "rank"))
+    placed = ranked.join(chosen, ["id", "mark"]).withColumn("own", F.col("known") - F.size("ranked")).withColumn("first", F.expr(f"int(n - ceil({percent} * n / 100) + 1)"))
+    placed = placed.where("own < first").select("id", "n", "own", F.posexplode(F.expr("slice(ranked, 1, first - own)")).alias("at", "rank"))
     entries = placed.select("id", "n", (F.col("own") + F.col("at")).alias("place"), "rank.ngram")
     block = lambda size: F.floor(F.log(size) / F.log(F.lit(100 / percent)) + 1e-9)
     reach = F.greatest(F.col("n").cast("double"), F.lit((100 + percent) / percent) * (F.col("n") - F.col("place")) - F.col("n"))
@@ -146,23 +150,24 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs
 
 
-def _open_pairs(members: DataFrame, found: DataFrame, answers: DataFrame, percent: int) -> DataFrame:
+# In how many places the parity bits of two sets differ; the sets differ in at least as many n-grams.
+_APART = " + ".join(f"bit_count(parity[{i}] ^ parity_x[{i}])" for i in range(8))
+
+
+def _open_pairs(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of a block that may be linked and lie in different components.
 
-    The largest component of a block meets only the sets outside it. Pairs whose
-    distances from a common leader are too unlike cannot be linked.
+    The largest component of a block meets only the sets outside it.
     """
-    placed = members.drop("leader").join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     key = ["ngram", "block"]
     open_blocks = placed.groupBy(*key).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select(*key)
-    known = answers.select("id", "leader", "apart")
-    placed = stored(placed.join(open_blocks, key).join(known, "id", "left"), "open-blocks")
+    placed = stored(placed.join(open_blocks, key).join(sets.select("id", "parity"), "id"), "open-blocks")
     main = placed.groupBy(*key, "component").count().groupBy(*key).agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     outside = placed.join(main, key).where("component <> main")
-    outside = outside.select(*key, "main", *(F.col(c).alias(f"{c}_x") for c in ("id", "n", "place", "home", "component", "leader", "apart")))
+    outside = outside.select(*key, "main", *(F.col(c).alias(f"{c}_x") for c in ("id", "n", "place", "home", "component", "parity")))
     met = outside.join(placed, key).where("component <> component_x AND (component = main OR id_x < id) AND (home OR home_x)")
-    near = met.where(f"{percent} * (n + n_x) <= {100 + percent} * least(n - place, n_x - place_x)")
-    near = near.where(f"NOT coalesce(leader = leader_x AND {100 + percent} * abs(apart - apart_x) > {100 - percent} * (n + n_x), false)")
+    near = met.where(f"{percent} * (n + n_x) <= {100 + percent} * least(n - place, n_x - place_x) AND {100 + percent} * ({_APART}) <= {100 - percent} * (n + n_x)")
     return near.select(F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b")).distinct()
 
 
@@ -194,27 +199,30 @@ def similar_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     usable = prints.where("doc_id IS NOT NULL AND content IS NOT NULL")
     one_each = usable.groupBy("doc_id").agg(F.max(F.struct("n", "content")).alias("text")).select("doc_id", "text.content")
     classes = stored(one_each.groupBy("content").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "equal-sets")
-    chosen = usable.join(classes.select("content", F.col("id").alias("doc_id")), ["content", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    chosen = chosen.select(F.col("doc_id").alias("id"), "n", "ngrams")
+    sizes = usable.select("doc_id", "content", "n", F.size("ngrams").alias("known"))
+    chosen = sizes.join(classes.select("content", F.col("id").alias("doc_id")), ["content", "doc_id"]).dropDuplicates(["doc_id"])
+    chosen = chosen.select(F.col("doc_id").alias("id"), F.xxhash64("content").alias("mark"), "n", "known")
 
-    entries = index_lists(chosen, percent)
-    leader = F.min_by("id", F.when(F.col("home"), F.struct("place", "id"))).alias("leader")
-    lists = entries.groupBy("ngram", "block").agg(leader, F.min("id").alias("first"), F.max("id").alias("last"), F.max("home").alias("used")).where("first <> last AND used")
-    members = stored(entries.join(lists.select("ngram", "block", "leader"), ["ngram", "block"]), "blocks")
+    entries = index_lists(usable, chosen, percent)
+    at_home = lambda order: F.min_by("id", F.when(F.col("home"), order))
+    leaders = F.array_distinct(F.array(at_home(F.struct("place", "id")), at_home(F.struct(F.xxhash64("id", "ngram"), "id")))).alias("leaders")
+    lists = entries.groupBy("ngram", "block").agg(leaders, F.min("id").alias("first"), F.max("id").alias("last"), F.max("home").alias("used")).where("first <> last AND used")
+    members = stored(entries.join(lists.select("ngram", "block", "leaders"), ["ngram", "block"]), "blocks")
 
     wanted = members.select("id").distinct().join(classes, "id").select(F.col("id").alias("doc_id"), "content")
-    sets = stored(texts.join(wanted, "doc_id").mapInArrow(_sets(width), "id long, n long, ngrams binary").dropDuplicates(["id"]), "ngram-sets")
+    sets = stored(texts.join(wanted, "doc_id").mapInArrow(_sets(width), "id long, n long, ngrams binary, parity array<long>").dropDuplicates(["id"]), "ngram-sets")
 
-    # The leaders that a set meets in the most blocks are the most like it.
-    met = members.where("id <> leader").groupBy("id", "leader").agg(F.count(F.lit(1)).alias("times"))
-    nearest = met.groupBy("id").agg(F.slice(F.sort_array(F.collect_list(F.struct("times", "leader")), False), 1, LEADERS).alias("leaders"))
+    met = members.select("id", F.explode("leaders").alias("leader")).where("id <> leader").distinct()
+    bits = sets.select(F.col("id").alias("leader"), F.col("parity").alias("parity_x"))
+    near = met.join(sets.select("id", "parity"), "id").join(bits, "leader").select("id", F.struct(F.expr(_APART).alias("apart"), "leader").alias("leader"))
+    nearest = near.groupBy("id").agg(F.slice(F.array_sort(F.collect_list("leader")), 1, LEADERS).alias("leaders"))
     pairs = nearest.select(F.col("id").alias("a"), F.explode("leaders.leader").alias("b"))
     compared = stored(_with_sets(pairs, sets).mapInArrow(_differences(percent), "id long, leader long, apart long, linked boolean, difference binary"), "answers")
     links = compared.where("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     closest = compared.groupBy("id").agg(F.min(F.struct("apart", "leader")).alias("best")).select("id", "best.*")
     answers = compared.join(closest, ["id", "apart", "leader"], "left_semi")
 
-    rest = stored(_answered(_open_pairs(members, components(links), answers, percent), answers, sets, percent), "links")
+    rest = stored(_answered(_open_pairs(members.drop("leaders"), components(links), sets, percent), answers, sets, percent), "links")
     found = components(links.union(rest)).withColumnRenamed("node", "id")
     groups = classes.join(found, "id", "left").select("content", "copies", F.coalesce("component", "id").alias("component_id"))
     placed = join_counted(one_each, groups, "content", one_each.count(), COMMON).select("doc_id", "component_id")
