@@ -120,22 +120,21 @@ def _linked(percent: int):
 def index_lists(prints: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
     """The blocks that each set enters: ``ngram``, ``block``, ``id``, ``n``, ``place`` and ``home``.
 
-    ``prints`` has the ``ngrams`` of all texts, ``chosen`` one row per distinct set: ``id``,
-    ``mark``, ``n`` and ``known`` (how many n-grams it gave). ``place`` is the n-gram's
-    place in the set, rare n-grams first. A set is at home in the block of its own size
-    and visits those of larger sets within its reach.
+    ``prints`` has the ``row`` and ``ngrams`` of every text, ``chosen`` one row per distinct
+    set: ``row``, ``id``, ``n`` and ``known`` (how many n-grams it gave). ``place`` is the
+    n-gram's place in the set, rare n-grams first. A set is at home in the block of its
+    own size and visits those of larger sets within its reach.
     """
-    postings = prints.select(F.col("doc_id").alias("id"), F.xxhash64("content").alias("mark"), F.explode("ngrams").alias("ngram"))
+    postings = prints.select("row", F.explode("ngrams").alias("ngram"))
     early = F.col("ngram").between(0, COUNTED - 1)
     counts = stored(postings.where(early).groupBy("ngram").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "ngram-counts")
     total = prints.agg(F.coalesce(F.sum(F.size("ngrams")), F.lit(0))).first()[0]
     rank = lambda late, copies: F.struct(F.lit(late).alias("late"), copies.alias("copies"), "ngram").alias("rank")
-    shared = join_counted(postings.where(early), counts, "ngram", total, COMMON).select("id", "mark", rank(0, F.col("copies")))
-    late = postings.where(~early).select("id", "mark", rank(1, F.lit(0).cast("long")))
-    # Rows that repeat a document repeat its n-grams.
-    ranked = shared.union(late).groupBy("id", "mark").agg(F.array_distinct(F.array_sort(F.collect_list("rank"))).alias("ranked"))
+    shared = join_counted(postings.where(early), counts, "ngram", total, COMMON).select("row", rank(0, F.col("copies")))
+    late = postings.where(~early).select("row", rank(1, F.lit(0).cast("long")))
+    ranked = shared.union(late).groupBy("row").agg(F.sort_array(F.collect_list("rank")).alias("ranked"))
     # N-grams that no other set holds come first; they take up places but need no list.
-    placed = ranked.join(chosen, ["id", "mark"]).withColumn("own", F.col("known") - F.size("ranked")).withColumn("first", F.expr(f"int(n - ceil({percent} * n / 100) + 1)"))
+    placed = ranked.join(chosen, "row").withColumn("own", F.col("known") - F.size("ranked")).withColumn("first", F.expr(f"int(n - ceil({percent} * n / 100) + 1)"))
     placed = placed.where("own < first").select("id", "n", "own", F.posexplode(F.expr("slice(ranked, 1, first - own)")).alias("at", "rank"))
     entries = placed.select("id", "n", (F.col("own") + F.col("at")).alias("place"), "rank.ngram")
     block = lambda size: F.floor(F.log(size) / F.log(F.lit(100 / percent)) + 1e-9)
@@ -195,15 +194,13 @@ def similar_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     take no part and have no component. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
-    prints = stored(texts.mapInArrow(_prints(width, percent), "doc_id long, n long, content binary, ngrams array<long>"), "ngram-prints")
+    prints = stored(texts.mapInArrow(_prints(width, percent), "doc_id long, n long, content binary, ngrams array<long>").withColumn("row", F.monotonically_increasing_id()), "ngram-prints")
     usable = prints.where("doc_id IS NOT NULL AND content IS NOT NULL")
     one_each = usable.groupBy("doc_id").agg(F.max(F.struct("n", "content")).alias("text")).select("doc_id", "text.content")
     classes = stored(one_each.groupBy("content").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "equal-sets")
-    sizes = usable.select("doc_id", "content", "n", F.size("ngrams").alias("known"))
+    sizes = usable.select("row", "doc_id", "content", "n", F.size("ngrams").alias("known"))
     chosen = sizes.join(classes.select("content", F.col("id").alias("doc_id")), ["content", "doc_id"]).dropDuplicates(["doc_id"])
-    chosen = chosen.select(F.col("doc_id").alias("id"), F.xxhash64("content").alias("mark"), "n", "known")
-
-    entries = index_lists(usable, chosen, percent)
+    entries = stored(index_lists(usable, chosen.select("row", F.col("doc_id").alias("id"), "n", "known"), percent), "index-lists")
     at_home = lambda order: F.min_by("id", F.when(F.col("home"), order))
     leaders = F.array_distinct(F.array(at_home(F.struct("place", "id")), at_home(F.struct(F.xxhash64("id", "ngram"), "id")))).alias("leaders")
     lists = entries.groupBy("ngram", "block").agg(leaders, F.min("id").alias("first"), F.max("id").alias("last"), F.max("home").alias("used")).where("first <> last AND used")
