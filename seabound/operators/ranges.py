@@ -6,33 +6,37 @@ table, so one pass serves every instrument, variable, mode and bin.
 Exact tail percentiles
 ----------------------
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-task, which does not hold for a series with billions of samples. The exact
-order statistics are found in two aggregations instead:
+row, which does not hold for a series with billions of samples. The exact
+order statistics are found by a rank search over counted values instead:
 
 1. ``percentile_approx`` (rank error at most ``n / ACCURACY``) at fractions
-   just below and above each target gives a value bracket per series;
-2. a second aggregation counts the values below each bracket and collects
-   only the values inside it (about ``8 n / ACCURACY`` of them), from which
-   the two order statistics around ``f (n - 1)`` are read exactly.
-
-Series with at most ``SMALL_SERIES`` values use an unbounded bracket, and a
-series whose bracket misses its target ranks (outside the sketch's
-guarantee) is recomputed with the exact aggregate, so the result is always
-the exact linear-interpolation percentile.
+   just below and above each target gives a value bracket per series. In a
+   short series the bracket is open, as less than a rank or two would fit in.
+2. Values inside a bracket are counted, one row per distinct value. All values
+   between two brackets count as one, since only their number matters. Spark
+   adds these up before it moves them, so repeats cost nothing.
+3. Running totals over the counted values, about ``16 n / ACCURACY`` rows at
+   most, give the two order statistics around ``f (n - 1)``.
+
+A series whose bracket misses its target ranks (outside the sketch's
+guarantee) is searched again with open brackets, so the result is always the
+exact linear-interpolation percentile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seabound.operators.keys import join_on
+from seabound.session import materialize
 
 LOWER_FRACTION = 0.0015  # 0.15th percentile
 UPPER_FRACTION = 0.9985  # 99.85th percentile
 ACCURACY = 100_000
 MARGIN = 4.0 / ACCURACY
-SMALL_SERIES = 50_000
+# Most series whose brackets are sent to the values instead of shuffling the values to them.
+BROADCAST_SERIES = 1_000_000
 DEFAULT_KURTOSIS_OFFSET = 3.0
 SIGMAS = 3.0
 
@@ -40,15 +44,6 @@ NEG_INF = float("-inf")
 POS_INF = float("inf")
 
 
-def _interpolate(sorted_values: Column, h: Column, offset: Column) -> Column:
-    """Linear interpolation between the order statistics around position ``h`` of a sorted window."""
-    k0 = F.floor(h).cast("long")
-    k1 = F.ceil(h).cast("long")
-    x0 = F.get(sorted_values, (k0 - offset).cast("int"))
-    x1 = F.get(sorted_values, (k1 - offset).cast("int"))
-    return x0 + (h - k0) * (x1 - x0)
-
-
 def _probe_fractions(fractions: tuple[float, ...]) -> list[float]:
     """Sketch fractions: a bracket below and above each target, then the targets themselves."""
     probes = []
@@ -62,6 +57,32 @@ def sketch_column(value: str, fractions: tuple[float, ...]) -> Column:
     return F.percentile_approx(value, _probe_fractions(fractions), ACCURACY)
 
 
+def _counted(values: DataFrame, brackets: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Counted values per group: those in one of the ``k`` brackets, and all others at the next bracket's start."""
+    rows = join_on(values, brackets, keys, "inner", broadcast_right=brackets.count() <= BROADCAST_SERIES)
+    v, value, inside = F.col("_v"), F, F
+    for i in range(k):  # brackets ascend like their fractions
+        value = value.when(v < F.col(f"_lo{i}"), F.col(f"_lo{i}")).when(v <= F.col(f"_hi{i}"), v)
+        inside = inside.when(v < F.col(f"_lo{i}"), False).when(v <= F.col(f"_hi{i}"), True)
+    found = rows.select(*keys, "_n", value.alias("_value"), inside.alias("_inside")).where(F.col("_value").isNotNull())
+    counted = found.groupBy(*keys, "_n", "_value", "_inside").agg(F.count(F.lit(1)).alias("_count"))
+    return counted.withColumn("_at", F.struct(F.col("_value").alias("value"), F.col("_inside").alias("inside")))
+
+
+def _order_statistics(counted: DataFrame, keys: list[str], fractions: tuple[float, ...]) -> DataFrame:
+    """The interpolated percentiles ``p<i>`` of counted values; ``_ok`` tells whether the brackets held them."""
+    up_to = Window.partitionBy(*keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counted.withColumn("_through", F.sum("_count").over(up_to))
+    at_rank = lambda rank: F.min(F.when(F.col("_through") > rank, F.col("_at")))
+    h = [F.lit(f) * (F.col("_n") - 1) for f in fractions]
+    found = running.groupBy(*keys, "_n").agg(
+        *[at_rank(F.floor(x)).alias(f"_x{i}") for i, x in enumerate(h)], *[at_rank(F.ceil(x)).alias(f"_y{i}") for i, x in enumerate(h)]
+    )
+    held = [F.coalesce(F.col(f"_{side}{i}.inside"), F.lit(False)) for side in "xy" for i in range(len(h))]
+    points = [F.col(f"_x{i}.value") + (x - F.floor(x)) * (F.col(f"_y{i}.value") - F.col(f"_x{i}.value")) for i, x in enumerate(h)]
+    return found.select(*keys, F.forall(F.array(*held), lambda x: x).alias("_ok"), *[x.alias(f"p{i}") for i, x in enumerate(points)])
+
+
 def percentiles_from_sketch(
     values: DataFrame,
     sketch: DataFrame,
@@ -69,63 +90,33 @@ def percentiles_from_sketch(
     value: str,
     fractions: tuple[float, ...],
 ) -> DataFrame:
-    """Exact percentiles ``p<i>`` per group from a sketch table (keys, ``_n``, ``_probe``).
+    """Exact percentiles ``p<i>`` per group from a stored sketch table (keys, ``_n``, ``_probe``).
 
     See the module docstring for the method.
     """
     vals = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    small = F.col("_n") <= SMALL_SERIES
-    brackets = sketch.where(F.col("_n") > 0).select(
-        *keys,
-        "_n",
-        *[
-            col
-            for i in range(len(fractions))
-            for col in (
-                F.when(small, F.lit(NEG_INF)).otherwise(F.col("_probe")[2 * i]).alias(f"_lo{i}"),
-                F.when(small, F.lit(POS_INF)).otherwise(F.col("_probe")[2 * i + 1]).alias(f"_hi{i}"),
-            )
-        ],
-    )
-    # One row per series, so its size is bounded by the number of series: broadcast it
-    # and keep the values where they are.
-    windows = join_on(vals, brackets, keys, "inner", broadcast_right=True)
-    aggs = []
-    for i in range(len(fractions)):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        aggs.append(F.count(F.when(F.col("_v") < lo, 1)).alias(f"_below{i}"))
-        aggs.append(
-            F.sort_array(F.collect_list(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v")))).alias(f"_win{i}")
-        )
-    gathered = windows.groupBy(*keys, "_n").agg(*aggs)
-    outs, oks = [], []
-    for i, f in enumerate(fractions):
-        h = F.lit(f) * (F.col("_n") - 1)
-        below = F.col(f"_below{i}")
-        win = F.col(f"_win{i}")
-        oks.append((F.floor(h) - below >= 0) & (F.ceil(h) - below < F.size(win)))
-        outs.append(_interpolate(win, h, below).alias(f"p{i}"))
-    all_ok = oks[0]
-    for ok in oks[1:]:
-        all_ok = all_ok & ok
-    resolved = gathered.select(*keys, all_ok.alias("_ok"), *outs)
-    good = resolved.where(F.col("_ok")).drop("_ok")
-    # Only outside the sketch's guarantee: recompute those groups with the exact aggregate.
-    # The set is normally empty, and adaptive execution then prunes this branch.
-    missed = resolved.where(~F.col("_ok")).select(*keys)
-    redo = (
-        join_on(vals, missed, keys, "left_semi", broadcast_right=True)
-        .groupBy(*keys)
-        .agg(F.percentile("_v", list(fractions)).alias("_p"))
-        .select(*keys, *[F.col("_p")[i].alias(f"p{i}") for i in range(len(fractions))])
-    )
-    return good.unionByName(redo)
+    k = len(fractions)
+    short = F.col("_n") * MARGIN < 2
+    edges = [
+        F.when(short, F.lit(outer)).otherwise(F.col("_probe")[2 * i + side]).alias(f"_{name}{i}")
+        for i in range(k)
+        for side, (name, outer) in enumerate((("lo", NEG_INF), ("hi", POS_INF)))
+    ]
+    brackets = sketch.where(F.col("_n") > 0).select(*keys, "_n", *edges)
+    found = materialize(_order_statistics(_counted(vals, brackets, keys, k), keys, fractions))
+    missed = found.where(~F.col("_ok"))
+    if missed.isEmpty():
+        return found.drop("_ok")
+    wide = [F.lit(x).alias(f"_{name}{i}") for i in range(k) for name, x in (("lo", NEG_INF), ("hi", POS_INF))]
+    again = join_on(brackets.select(*keys, "_n"), missed.select(*keys), keys, "left_semi").select(*keys, "_n", *wide)
+    redone = _order_statistics(_counted(vals, again, keys, k), keys, fractions)
+    return found.where("_ok").unionByName(redone).drop("_ok")
 
 
 def exact_percentiles(values: DataFrame, keys: list[str], value: str, fractions: tuple[float, ...]) -> DataFrame:
     """Exact linear-interpolation percentiles per group: ``keys`` + ``p<i>`` for each fraction."""
-    sketch = values.groupBy(*keys).agg(
-        F.count(value).alias("_n"), sketch_column(value, fractions).alias("_probe")
+    sketch = materialize(
+        values.groupBy(*keys).agg(F.count(value).alias("_n"), sketch_column(value, fractions).alias("_probe"))
     )
     return percentiles_from_sketch(values, sketch, keys, value, fractions)
 
@@ -186,6 +177,7 @@ def gross_range_stats(
         sketch_column(value, fractions).alias("_probe"),
     )
     if exact:
+        first = materialize(first)  # one row per group; read by both passes below
         pct = percentiles_from_sketch(
             values, first.select(*keys, F.col("n").alias("_n"), "_probe"), keys, value, fractions
         )

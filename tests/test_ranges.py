@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from seabound.operators import ranges
@@ -28,12 +29,20 @@ def test_constant_and_empty_series(spark):
     assert got["e"].method == "no_data" and (got["e"].lower, got["e"].upper) == (0.0, 100.0)
 
 
-def test_percentile_branch_is_exact(spark, monkeypatch):
-    # Force the bracketed two-pass method on small groups.
-    monkeypatch.setattr(ranges, "SMALL_SERIES", 10)
+def _skewed_groups():
+    """Made-up series: skewed, nearly constant, with ties at the wanted ranks, and short ones."""
     random.seed(3)
     groups = {f"s{i}": [random.expovariate(0.2) for _ in range(3000)] for i in range(3)}
     groups["ties"] = [1.0] * 500 + [2.0] * 500 + [50.0]
+    groups["repeats"] = [5.0] * 9000 + [random.uniform(1, 99) for _ in range(1000)]
+    return groups | {"one": [4.0], "two": [4.0, 8.0]}
+
+
+@pytest.mark.parametrize("margin", [ranges.MARGIN, 0.001])
+def test_percentiles_are_exact(spark, monkeypatch, margin):
+    # With the second margin, groups of this size have closed brackets.
+    monkeypatch.setattr(ranges, "MARGIN", margin)
+    groups = _skewed_groups()
     vals = _values(spark, groups)
     got = {r.k: r for r in ranges.exact_percentiles(vals, ["k"], "v", (0.0015, 0.9985)).collect()}
     for k, vs in groups.items():
@@ -42,6 +51,23 @@ def test_percentile_branch_is_exact(spark, monkeypatch):
         assert abs(got[k].p0 - lo) < 1e-9 and abs(got[k].p1 - hi) < 1e-9
 
 
+def test_missed_brackets_are_searched_again(spark, monkeypatch):
+    groups = _skewed_groups()
+    vals = _values(spark, groups)
+    # A made-up sketch whose brackets lie away from the wanted ranks; the margin closes them for groups of any size.
+    monkeypatch.setattr(ranges, "MARGIN", 2.0)
+    wrong = vals.groupBy("k").agg(F.count("v").alias("_n"), F.array(*map(F.lit, (20.0, 21.0, 30.0, 31.0))).alias("_probe"))
+    got = {r.k: r for r in ranges.percentiles_from_sketch(vals, wrong, ["k"], "v", (0.0015, 0.9985)).collect()}
+    assert all(abs(got[k].p1 - np.quantile([v for v in vs if v < 100], 0.9985)) < 1e-9 for k, vs in groups.items())
+
+
+def test_repeats_are_counted_not_listed(spark):
+    vals = _values(spark, _skewed_groups()).select("k", F.col("v").alias("_v"))
+    brackets = vals.groupBy("k").agg(F.count("_v").alias("_n")).select("k", "_n", F.lit(0.0).alias("_lo0"), F.lit(6.0).alias("_hi0"))
+    counted = ranges._counted(vals.where("k = 'repeats'"), brackets, ["k"], 1)
+    assert counted.count() < 200 and counted.agg(F.max("_count")).first()[0] >= 9000
+
+
 def test_clamp_records_change(spark):
     vals = _values(spark, {"a": [1, 1, 1, 1, 2, 2, 2, 3]})
     stats = ranges.gross_range_stats(vals, ["k"], "v", kurtosis_offset=0.0)
