@@ -1,12 +1,11 @@
 """Standing threshold result tables: merging reruns and resuming stopped runs.
 
-Result tables are Parquet folders partitioned by instrument (``ref_des``).
-Replacing an instrument's rows is a dynamic partition overwrite: Spark writes
-the new partitions to a staging area and swaps them in when the job commits,
-so other instruments' partitions are never touched and a failed job leaves
-the old rows in place.
+A standing table has one row per result key, so it is small next to the samples.
+A merge writes it anew, with the rerun instruments' rows replaced, and then
+switches to the new version in one step (:mod:`seabound.plans.versions`).
 
-A resumable catalogue run writes instruments in batches and, after each
+A resumable catalogue run keeps a Parquet folder partitioned by instrument
+(``ref_des``). It writes instruments in batches and, after each
 batch's job has committed, creates one marker file per instrument in
 ``_committed/``. A restart skips instruments with a marker and recomputes the
 rest, overwriting whatever partial partitions a stopped run left behind.
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seabound.plans import thresholds as th
+from seabound.plans import versions
 from seabound.sources.tables import Tables
 
 RESULT_COLUMNS = ["ref_des", "parameter", "test", "mode", "bin_lo", "bin_hi", "status", "n", "lower", "upper", "notes"]
@@ -66,6 +66,16 @@ def replace_instruments(rows: DataFrame, table_path: str) -> None:
     )
 
 
+def publish_results(rows: DataFrame, table_path: str) -> None:
+    """Make ``rows`` the whole content of the standing table at ``table_path``."""
+    versions.publish(rows.sparkSession, table_path, lambda folder: rows.select(*RESULT_COLUMNS).write.parquet(folder))
+
+
+def standing_results(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of the standing table's current version."""
+    return spark.read.parquet(versions.current(spark, table_path)).select(*RESULT_COLUMNS)
+
+
 def read_results(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*RESULT_COLUMNS)
 
@@ -84,11 +94,12 @@ def upsert_threshold_results(
     """Rerun ``instruments`` and replace all their rows in the standing table at ``table_path``.
 
     Rows of other instruments stay as they are; repeating the same merge
-    changes nothing.
+    changes nothing. An instrument that yields no row any more has none afterwards.
     """
     rows = th.derive_thresholds(_subset(tables, instruments), opts).select(*RESULT_COLUMNS)
-    replace_instruments(rows, table_path)
-    return read_results(tables.spark, table_path)
+    others = standing_results(tables.spark, table_path).where(~F.col("ref_des").isin(instruments))
+    publish_results(others.unionByName(rows), table_path)
+    return standing_results(tables.spark, table_path)
 
 
 def resume_threshold_run(

@@ -8,15 +8,13 @@ listing of what they wrote.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seabound.operators import plan as plan_ops
 from seabound.operators.binning import depth_bin_grid as _depth_bin_grid
 from seabound.operators.cleaning import clean_observations as _clean_observations
-from seabound.plans import decimation, diagnostics, reports, requests, series, store, thresholds
+from seabound.plans import decimation, diagnostics, reports, requests, series, store, thresholds, versions
 from seabound.session import materialize, run_folder
 from seabound.streaming import jobs as streaming
 from seabound.sources import catalog as cat
@@ -238,20 +236,25 @@ def climatology(spark: SparkSession, folder: str) -> DataFrame:
 def derive_thresholds(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole catalogue, write its output and return the result rows.
 
-    ``out_dir`` (by default a new folder) gets the CSV tables and lookups, which
-    replace files of an earlier run. A new folder below it gets the Parquet tables
-    ``gross_range``, ``climatology`` and ``problems``: variables that cannot run, and
-    designators of samples that the catalogue lacks (status ``unknown_instrument``).
+    ``out_dir`` (by default a new folder) always shows the whole output of one
+    run (:mod:`seabound.plans.versions`): ``files`` with the CSV tables and lookups, and
+    the Parquet tables ``gross_range``, ``climatology`` and ``problems``: variables that
+    cannot run, and designators of samples that the catalogue lacks (status
+    ``unknown_instrument``).
     """
     t, res = _results(spark, folder)
     out_dir = out_dir or run_folder(spark, "threshold-run")
-    reports.write_files(reports.file_lines(res, t.catalog, _limits_text(t)), out_dir)
-    tables = f"{out_dir.rstrip('/')}/tables-{uuid.uuid4().hex[:12]}"
-    for test in ("gross_range", "climatology"):
-        res.where((F.col("status") == "ok") & (F.col("test") == test)).write.parquet(f"{tables}/{test}")
     unknown = t.samples.select("ref_des").distinct().join(t.catalog.select("ref_des"), "ref_des", "left_anti")
     unknown = unknown.select("ref_des", F.lit(None).cast("string").alias("parameter"), F.lit("unknown_instrument").alias("status"))
-    res.where("status <> 'ok'").select("ref_des", "parameter", "status").distinct().union(unknown).write.parquet(f"{tables}/problems")
+    problems = res.where("status <> 'ok'").select("ref_des", "parameter", "status").distinct().union(unknown)
+
+    def write(folder: str) -> None:
+        reports.write_files(reports.file_lines(res, t.catalog, _limits_text(t)), f"{folder}/files")
+        for test in ("gross_range", "climatology"):
+            res.where((F.col("status") == "ok") & (F.col("test") == test)).write.parquet(f"{folder}/{test}")
+        problems.write.parquet(f"{folder}/problems")
+
+    versions.publish(spark, out_dir, write)
     return res
 
 
@@ -368,7 +371,7 @@ def upsert_threshold_results(
     t = _tables(spark, folder)
     if table_path is None:
         table_path = run_folder(spark, "results")
-        store.replace_instruments(thresholds.derive_thresholds(t).select(*store.RESULT_COLUMNS), table_path)
+        store.publish_results(thresholds.derive_thresholds(t), table_path)
     if instruments is None:
         fixed = t.catalog.where(F.col("platform_type") == "fixed").select("ref_des").distinct().collect()
         instruments = sorted(r[0] for r in fixed)
@@ -405,7 +408,7 @@ def streaming_gross_range(spark: SparkSession, folder: str, root: str | None = N
     out, state, ckpt = _stream_root(spark, root, "stream-gross-range")
     stream = streaming.read_sample_stream(spark, f"{folder}/sensor_samples.parquet", t.samples.schema)
     streaming.maintain_gross_range(stream, t.catalog, t.classes, t.samples.schema, state, out, ckpt)
-    return spark.read.parquet(out)
+    return spark.read.parquet(versions.current(spark, out))
 
 
 def streaming_climatology(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -413,4 +416,4 @@ def streaming_climatology(spark: SparkSession, folder: str, root: str | None = N
     out, state, ckpt = _stream_root(spark, root, "stream-climatology")
     stream = streaming.read_sample_stream(spark, f"{folder}/sensor_samples.parquet", t.samples.schema)
     streaming.maintain_climatology(stream, t.catalog, t.classes, t.samples.schema, state, out, ckpt)
-    return spark.read.parquet(out)
+    return spark.read.parquet(versions.current(spark, out))

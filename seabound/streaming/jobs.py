@@ -12,7 +12,7 @@ consume them:
   a values table under ``batch=<id>`` (a replayed batch overwrites its own
   folder, so a restart never counts a row twice); the thresholds are then
   recomputed from the values table with the same aggregations as the batch
-  jobs and the output table is overwritten. Exact tail percentiles need the
+  jobs and the output switches to the new table in one step. Exact tail percentiles need the
   values themselves, which is why the values, not only running moments, are
   kept.
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seabound.operators.plan import series_limits
-from seabound.plans import series
+from seabound.plans import series, versions
 from seabound.sources.observations import LONG_COLUMNS, unpivot, with_catalog
 
 MONTH_COLUMNS = ["ref_des", "parameter", "month", "n", "mean", "std", "lower", "upper"]
@@ -92,11 +92,14 @@ def _maintain(
 ):
     values_path = f"{state_path.rstrip('/')}/values"
 
+    results = versions.Publisher(samples.sparkSession, out_path)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         vals = _scalar_values(batch, catalog, classes, schema)
         vals.write.mode("overwrite").parquet(f"{values_path}/batch={batch_id}")
-        compute(spark.read.parquet(values_path).drop("batch")).write.mode("overwrite").parquet(out_path)
+        table = compute(spark.read.parquet(values_path).drop("batch"))
+        results.publish(lambda folder: table.write.parquet(folder))
 
     writer = samples.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)

@@ -2,21 +2,43 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from seabound import runs
 from seabound.functions.times import parse_time_text
+from seabound.plans import versions
 
 
 def test_whole_run_writes_tables_and_files(spark, data_dir, scratch):
     rows = runs.derive_thresholds(spark, f"{data_dir}/sf0.001", scratch)
-    names = os.listdir(scratch)
-    (tables,) = [name for name in names if name.startswith("tables-")]
+    tables = versions.current(spark, scratch)
     ok = rows.where("status = 'ok'")
     for test in ("gross_range", "climatology"):
-        assert spark.read.parquet(f"{scratch}/{tables}/{test}").count() == ok.where(F.col("test") == test).count() > 0
-    assert spark.read.parquet(f"{scratch}/{tables}/problems").where("status = 'ok'").count() == 0
-    assert any(name.endswith(".csv") for name in names)
+        assert spark.read.parquet(f"{tables}/{test}").count() == ok.where(F.col("test") == test).count() > 0
+    assert spark.read.parquet(f"{tables}/problems").where("status = 'ok'").count() == 0
+    assert any(name.endswith(".csv") for name in os.listdir(f"{tables}/files"))
+
+
+def test_readers_see_one_complete_version(spark, scratch):
+    rows = lambda n: lambda folder: spark.range(n).write.parquet(folder)
+
+    def stopped(folder):
+        rows(9)(folder)
+        raise RuntimeError("stopped while writing")
+
+    shown = lambda: spark.read.parquet(versions.current(spark, scratch)).count()
+    assert versions.current(spark, scratch) is None
+    versions.publish(spark, scratch, rows(3))
+    with pytest.raises(RuntimeError):
+        versions.publish(spark, scratch, stopped)
+    assert shown() == 3
+    publisher = versions.Publisher(spark, scratch)
+    for n in (4, 5, 6):
+        publisher.publish(rows(n))
+        assert shown() == n
+    # The first version and the stopped one are not this run's to remove.
+    assert len(os.listdir(f"{scratch}/versions")) == 4
 
 
 def test_downsampled_series_have_one_row_per_point(spark, data_dir):

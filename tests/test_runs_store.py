@@ -33,8 +33,8 @@ def test_upsert_replaces_only_rerun_instruments(spark, data_dir, scratch):
     path = f"{scratch}/standing"
     # A standing table from a run with an early cut-off, then a rerun of two instruments.
     early = th.RunOptions(end_text=F.lit("2018-01-01"))
-    store.replace_instruments(th.derive_thresholds(tables, early).select(*store.RESULT_COLUMNS), path)
-    before = store.read_results(spark, path)
+    store.publish_results(th.derive_thresholds(tables, early), path)
+    before = store.standing_results(spark, path)
     before = spark.createDataFrame(before.collect(), before.schema)
     names = sorted(r[0] for r in tables.catalog.select("ref_des").limit(2).collect())
     merged = store.upsert_threshold_results(tables, path, names)
@@ -45,3 +45,7 @@ def test_upsert_replaces_only_rerun_instruments(spark, data_dir, scratch):
     assert _same_rows(merged.where(~F.col("ref_des").isin(names)), before.where(~F.col("ref_des").isin(names)))
     again = store.upsert_threshold_results(tables, path, names)
     assert _same_rows(again, merged)
+    # An instrument that left the catalogue yields no row, so its old rows go.
+    smaller = tables.replace(instrument_catalog=tables.catalog.where(F.col("ref_des") != names[0]))
+    left = store.upsert_threshold_results(smaller, path, names)
+    assert _same_rows(left, merged.where(F.col("ref_des") != names[0])) and merged.where(F.col("ref_des") == names[0]).count() > 0

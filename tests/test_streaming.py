@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from seabound.plans import series
+from seabound.plans import series, versions
 from seabound.sources.observations import load_observations
 from seabound.sources.tables import Tables
 from seabound.streaming import jobs
@@ -60,7 +60,7 @@ def test_streaming_gross_range_equals_batch(spark, data_dir, scratch):
     out, state, ckpt = jobs.folders(f"{scratch}/gr")
     stream = _stream(spark, tables, parts, inbox)
     jobs.maintain_gross_range(stream, tables.catalog, tables.classes, tables.samples.schema, state, out, ckpt)
-    got = {(r.ref_des, r.parameter): r for r in spark.read.parquet(out).collect()}
+    got = {(r.ref_des, r.parameter): r for r in spark.read.parquet(versions.current(spark, out)).collect()}
     scalar_values = series.in_limit_values(tables).where(F.col("depth_idx").isNull())
     batch = {(r.ref_des, r.parameter): r for r in series.gross_range_of(scalar_values).collect()}
     assert got.keys() == batch.keys()
