@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seabound.operators import plan as plan_ops
 from seabound.operators.binning import depth_bin_grid as _depth_bin_grid
 from seabound.operators.cleaning import clean_observations as _clean_observations
-from seabound.plans import decimation, diagnostics, reports, requests, series, store, thresholds, versions
+from seabound.plans import decimation, diagnostics, flags, reports, requests, series, store, thresholds, versions
 from seabound.session import materialize, run_folder
 from seabound.streaming import jobs as streaming
 from seabound.sources import catalog as cat
@@ -387,6 +387,21 @@ def resume_threshold_run(spark: SparkSession, folder: str, table_path: str | Non
     return out.select("ref_des", "parameter", "test", "mode", "bin_lo", "bin_hi", "lower", "upper")
 
 
+# --------------------------------------------------------------------------- published thresholds
+
+
+def flag_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag every value of the history by the thresholds in use."""
+    t = _tables(spark, folder)
+    return flags.flag_observations(t.samples, t.catalog, t.classes, t.published)
+
+
+def threshold_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the thresholds in use with those of a rerun that awaits review."""
+    t = _tables(spark, folder)
+    return flags.threshold_drift(t.published, t.candidates)
+
+
 # --------------------------------------------------------------------------- streaming
 
 

@@ -22,6 +22,8 @@ TABLE_NAMES = (
     "parameter_classes",
     "test_matrix",
     "run_requests",
+    "published_thresholds",
+    "candidate_thresholds",
 )
 
 
@@ -80,6 +82,14 @@ class Tables:
     def tests(self) -> DataFrame:
         return self.table("test_matrix")
 
+    @property
+    def published(self) -> DataFrame:
+        return self.table("published_thresholds")
+
+    @property
+    def candidates(self) -> DataFrame:
+        return self.table("candidate_thresholds")
+
     @property
     def requests(self) -> DataFrame:
         return self.table("run_requests")
