@@ -233,10 +233,14 @@ def derive(
     """
     opts = opts or RunOptions()
     plan = run_plan(tables) if plan is None else plan
-    keys = KEY + list(opts.extra_keys)
-    # Every statistic below reads this one table: checkpointing it means the samples are
+    # Every statistic reads this one table: checkpointing it means the samples are
     # scanned, unpivoted and flagged once per run instead of once per aggregation.
-    values = materialize(series_values(tables, plan, opts, long=long))
+    return results_of_values(materialize(series_values(tables, plan, opts, long=long)), plan, opts)
+
+
+def results_of_values(values: DataFrame, plan: DataFrame, opts: RunOptions) -> RunResults:
+    """The results of a stored value table, as :func:`series_values` makes it."""
+    keys = KEY + list(opts.extra_keys)
 
     # Gross range.
     gv = values.where(F.col("has_gross"))

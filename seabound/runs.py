@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seabound.operators import plan as plan_ops
 from seabound.operators.binning import depth_bin_grid as _depth_bin_grid
 from seabound.operators.cleaning import clean_observations as _clean_observations
-from seabound.plans import decimation, diagnostics, flags, reports, requests, series, store, thresholds, versions
+from seabound.plans import backtest, decimation, diagnostics, flags, reports, requests, series, store, thresholds, versions
 from seabound.session import materialize, run_folder
 from seabound.streaming import jobs as streaming
 from seabound.sources import catalog as cat
@@ -396,6 +396,11 @@ def flag_observations(spark: SparkSession, folder: str) -> DataFrame:
     return flags.flag_observations(t.samples, t.catalog, t.classes, t.published)
 
 
+def backtest_thresholds(spark: SparkSession, folder: str, split: str = backtest.SPLIT) -> DataFrame:
+    """How many good values after ``split`` the thresholds of the time before it would flag."""
+    return backtest.backtest_thresholds(_tables(spark, folder), split)
+
+
 def threshold_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the thresholds in use with those of a rerun that awaits review."""
     t = _tables(spark, folder)

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from seabound.plans import thresholds as th
+from seabound.plans.backtest import backtest_thresholds
 from seabound.sources.tables import Tables
 
 FIXED = "AB01-CD02-03-CTD001"
@@ -121,3 +122,30 @@ def test_fixed_and_binned_results(spark):
     assert got[(PROF, "gross_range", "int", None)].n == len(every)
     # The pressure variable has no test, and only bins that held samples appear.
     assert {k[3] for k in got if k[0] == PROF and k[2] == "binned"} == {10, 150}
+
+
+def test_backtest_counts_later_values_outside_early_bounds(spark):
+    tables, rows, (f0, f1) = _tables(spark)
+    split = dt.datetime(2014, 8, 1)
+    found = {(r.ref_des, r.test, r.mode): r for r in backtest_thresholds(tables, "2014-08-01").collect()}
+    assert found.keys() == {(FIXED, "gross_range", "fixed"), (FIXED, "climatology", "fixed"), (PROF, "gross_range", "int"), (PROF, "gross_range", "binned"), (PROF, "climatology", "binned")}
+    ends = {FIXED: dt.datetime(2016, 1, 31, 12, 0, 1), PROF: dt.datetime(2016, 6, 30, 0, 0, 1)}
+
+    def monthly(vals):
+        v = np.array(vals)
+        return max(v.mean() - 3 * v.std(), -5.0), min(v.mean() + 3 * v.std(), 40.0)
+
+    for (ref, test, mode), r in found.items():
+        good = [(t, v, p) for (_, own, _, t, _, v, p) in rows if own == ref and dt.datetime(2014, 1, 1) <= t < ends[ref] and -5 < v < 40 and not (ref == FIXED and f0 < t < f1)]
+        if mode == "binned":
+            good = [x for x in good if x[2] != 11.0]
+        group = lambda t, p: (int(p) if mode == "binned" else None, t.month if test == "climatology" else None)
+        early, later = {}, []
+        for t, v, p in good:
+            early.setdefault(group(t, p), []).append(v) if t < split else later.append((group(t, p), v))
+        bounds = {k: (monthly if test == "climatology" else _gross)(vals) for k, vals in early.items()}
+        bounded = [(k, v) for k, v in later if k in bounds]
+        outside = sum(not bounds[k][0] <= v <= bounds[k][1] for k, v in bounded)
+        assert (r.n_early, r.n_later, r.n_unbounded, r.n_outside) == (len(good) - len(later), len(later), len(later) - len(bounded), outside)
+        assert abs(r.share_outside - outside / len(bounded)) < 1e-12
+        assert (r.n_unbounded > 0) == (test == "climatology")
