@@ -33,6 +33,9 @@ SIGMAS = 3.0
 
 
 
+LIMITS = ["limit_lo", "limit_hi", "limits_text"]
+
+
 def month_of(time: Column) -> Column:
     return F.month(time).cast("int")
 
@@ -246,11 +249,38 @@ def climatology_series(
     when ``data_keys`` is given -- every series of ``values`` matching it that
     holds at least one row.
     """
+    monthly = _depth_averaged(_per_depth(values, keys, value, LIMITS), keys, LIMITS)
+    return climatology_of_months(series, monthly, keys, center=center, data_keys=data_keys)
+
+
+def month_moments(values: DataFrame, keys: list[str], value: str = "v") -> DataFrame:
+    """Mergeable partial statistics of scalar series: n, mean and sum of squared deviations per month.
+
+    A row with a null month marks a series that holds rows, with or without a usable value.
+    """
+    per = _per_depth(values, keys, value, LIMITS)
+    return per.select(*keys, "month", *LIMITS, F.col("n_d").alias("n"), F.col("mean_d").alias("mean"), (F.col("n_d") * F.col("std_d") ** 2).alias("m2"))
+
+
+def merged_moments(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """The statistics of both parts together, without their values.
+
+    Each part has one row per key and month at most, so the shift between the two
+    means is that of the largest and the smallest.
+    """
+    n, shift = F.sum("n"), F.max("mean") - F.min("mean")
+    pairs = (n * n - F.sum(F.col("n") * F.col("n"))) / 2
+    m2 = F.sum("m2") + F.coalesce(F.try_divide(pairs * shift * shift, n), F.lit(0.0))
+    mean = F.try_divide(F.sum(F.col("n") * F.col("mean")), n)
+    firsts = [F.first(c).alias(c) for c in LIMITS]
+    return one.unionByName(other).groupBy(*keys, "month").agg(*firsts, n.alias("n"), mean.alias("mean"), m2.alias("m2"))
+
+
+def climatology_of_months(series: DataFrame, monthly: DataFrame, keys: list[str], *, center: str = "raw", data_keys: Column | None = None) -> DataFrame:
+    """:func:`climatology_series` from monthly statistics: ``month``, ``n``, ``mean``, ``std`` and the limits."""
     if center not in ("raw", "fitted"):
         raise ValueError("center must be 'raw' or 'fitted'")
-    spark = values.sparkSession
-    limits = ["limit_lo", "limit_hi", "limits_text"]
-    monthly = _depth_averaged(_per_depth(values, keys, value, limits), keys, limits)
+    spark, limits = monthly.sparkSession, LIMITS
     arrays = monthly_arrays(monthly, keys, limits)
     s = join_on(series, arrays.drop(*limits), keys, "left")
     if data_keys is not None:

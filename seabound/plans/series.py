@@ -26,7 +26,9 @@ from seabound.operators.ranges import (
     normal_verdict,
 )
 from seabound.operators.seasonal import (
+    LIMITS,
     MONTHS,
+    climatology_of_months,
     climatology_series,
     explode_months,
     fitted_or_raw,
@@ -198,7 +200,17 @@ def climatology_of(vals: DataFrame, center: str = "raw") -> DataFrame:
     series = vals.groupBy(*keys).agg(
         F.first("limit_lo").alias("limit_lo"), F.first("limit_hi").alias("limit_hi"), F.first("limits_text").alias("limits_text")
     )
-    clim = climatology_series(series, vals, keys, "v", center=center)
+    return _month_rows(climatology_series(series, vals, keys, "v", center=center))
+
+
+def climatology_of_moments(moments: DataFrame) -> DataFrame:
+    """Seasonal bounds per series and month from merged monthly statistics."""
+    series = moments.groupBy(*SERIES).agg(*[F.first(c).alias(c) for c in LIMITS])
+    return _month_rows(climatology_of_months(series, moments.withColumn("std", F.sqrt(F.try_divide("m2", "n"))), SERIES))
+
+
+def _month_rows(clim: DataFrame) -> DataFrame:
+    keys = SERIES
     clim = clim.withColumn("r2", F.coalesce("r2", F.lit(0.0)))
     months = explode_months(
         clim.select(*keys, "r2", "ns", "means", "std_repaired", "lower", "upper"),

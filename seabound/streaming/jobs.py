@@ -7,8 +7,11 @@ consume them:
   Repeated deliveries are dropped by ``sample_id`` in checkpointed streaming
   state, whenever they arrive; late samples are kept, since nothing here
   depends on event-time order.
-* :func:`maintain_gross_range` and :func:`maintain_climatology` keep a complete
-  threshold table current. Each micro-batch's in-limit values are written to
+* :func:`maintain_climatology` keeps a complete table of monthly bounds current. It
+  merges each micro-batch's counts, means and squared deviations into those of all
+  earlier ones, and never reads old values again.
+* :func:`maintain_gross_range` keeps a complete table of gross ranges current. Each
+  micro-batch's in-limit values are written to
   a values table under ``batch=<id>`` (a replayed batch overwrites its own
   folder, so a restart never counts a row twice); the thresholds are then
   recomputed from the values table with the same aggregations as the batch
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seabound.operators.plan import series_limits
+from seabound.operators.seasonal import merged_moments, month_moments
 from seabound.plans import series, versions
 from seabound.sources.observations import LONG_COLUMNS, unpivot, with_catalog
 
@@ -109,18 +113,41 @@ def gross_range_of_values(vals: DataFrame) -> DataFrame:
     return series.gross_range_of(vals).select(*GROSS_COLUMNS)
 
 
-def climatology_of_values(vals: DataFrame) -> DataFrame:
-    return series.climatology_of(vals).select(*MONTH_COLUMNS)
-
-
 def maintain_gross_range(samples, catalog, classes, schema, state_path, out_path, checkpoint, trigger_once=True):
     """Keep the gross range of every scalar series current at ``out_path``."""
     return _maintain(samples, catalog, classes, schema, state_path, out_path, checkpoint, gross_range_of_values, trigger_once)
 
 
+def _moments_before(spark: SparkSession, moments_path: str, batch_id: int) -> str | None:
+    """The folder of the statistics of all batches before ``batch_id``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(moments_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path)] if fs.exists(path) else []
+    earlier = [b for b in found if b < batch_id]
+    return f"{moments_path}/batch={max(earlier)}" if earlier else None
+
+
 def maintain_climatology(samples, catalog, classes, schema, state_path, out_path, checkpoint, trigger_once=True):
-    """Keep the monthly climatology of every scalar series current at ``out_path``."""
-    return _maintain(samples, catalog, classes, schema, state_path, out_path, checkpoint, climatology_of_values, trigger_once)
+    """Keep the monthly climatology of every scalar series current at ``out_path``.
+
+    A trigger reads its new rows and the monthly statistics of all earlier ones, a
+    dozen rows per series. A replayed batch starts from the same statistics again.
+    """
+    moments_path = f"{state_path.rstrip('/')}/moments"
+    results = versions.Publisher(samples.sparkSession, out_path)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        moments = month_moments(_scalar_values(batch, catalog, classes, schema), series.SERIES)
+        before = _moments_before(spark, moments_path, batch_id)
+        if before:
+            moments = merged_moments(spark.read.parquet(before), moments, series.SERIES)
+        own = f"{moments_path}/batch={batch_id}"
+        moments.write.mode("overwrite").parquet(own)
+        table = series.climatology_of_moments(spark.read.parquet(own)).select(*MONTH_COLUMNS)
+        results.publish(lambda folder: table.write.parquet(folder))
+
+    return _run(samples.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), trigger_once)
 
 
 def folders(root: str) -> tuple[str, str, str]:

@@ -70,3 +70,22 @@ def test_streaming_gross_range_equals_batch(spark, data_dir, scratch):
         # Sums may add in another order, so bounds agree to rounding.
         assert abs(r.lower - b.lower) <= 1e-9 * max(1.0, abs(b.lower))
         assert abs(r.upper - b.upper) <= 1e-9 * max(1.0, abs(b.upper))
+
+
+def test_streaming_climatology_merges_moments(spark, data_dir, scratch):
+    tables = Tables.from_folder(spark, f"{data_dir}/sf0.001")
+    parts = _arrivals(spark, tables, f"{scratch}/parts")
+    inbox = f"{scratch}/inbox"
+    _deliver(parts, inbox)
+    out, state, ckpt = jobs.folders(f"{scratch}/cl")
+    stream = _stream(spark, tables, parts, inbox)
+    jobs.maintain_climatology(stream, tables.catalog, tables.classes, tables.samples.schema, state, out, ckpt)
+    assert os.listdir(state) == ["moments"] and len(os.listdir(f"{state}/moments")) > 1
+    scalar_values = series.in_limit_values(tables).where(F.col("depth_idx").isNull())
+    got, batch = ({(r.ref_des, r.parameter, r.month): r for r in rows.collect()} for rows in (spark.read.parquet(versions.current(spark, out)), series.climatology_of(scalar_values)))
+    assert got.keys() == batch.keys() and any(r.lower is not None for r in got.values())
+    for key, r in got.items():
+        b = batch[key]
+        assert r.n == b.n
+        for x, y in ((r.mean, b.mean), (r.std, b.std), (r.lower, b.lower), (r.upper, b.upper)):
+            assert (x is None) == (y is None) and (x is None or abs(x - y) <= 1e-9 * max(1.0, abs(y)))
