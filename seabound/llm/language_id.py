@@ -19,6 +19,7 @@ BUCKETS = 1 << 16
 SAMPLE = 4000
 LEAST_OF_EACH = 50
 EPOCHS = 3
+# Letters, and a few signs such as ½ that have to be told from them.
 _LETTER = re.compile(r"[^\W\d_]")
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _AT_ONCE = 1 << 18
@@ -45,7 +46,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(found[0].isalpha() for found in _LETTER.finditer(text)):
             return UNDETERMINED, 0.0
         total, count = np.zeros(len(self.languages)), 0
         for keys in ngrams(text):

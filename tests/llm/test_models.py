@@ -37,6 +37,8 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
     model = language_id.train(docs, F.lit(True))
     assert [model.predict(words(letters, 5_000))[0] for letters in ("abcdefghiklm", "nopqrstuvwxyz")] == ["aa", "bb"]
+    # Fractions, powers and Roman numeral signs are no letters.
+    assert [model.predict(text)[0] == "und" for text in ("½ ²", "Ⅷ 12 _!", "", None, "½ a")] == [True, True, True, True, False]
 
 
 def test_misspelt_words_share_subwords():
