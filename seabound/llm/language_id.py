@@ -75,12 +75,13 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams of each text and their share of the text."""
+    """The n-grams of each text and their share of the text, as 16-bit numbers and 32-bit floats."""
     for batch in batches:
         for i, text in enumerate(batch.column("text")):
             counts = sum((np.bincount(keys, minlength=BUCKETS) for keys in ngrams(text.as_py() or "")), np.zeros(BUCKETS, np.int64))
             at = np.flatnonzero(counts)
-            row = [batch.column("lang").slice(i, 1), pa.array([at], pa.list_(pa.int32())), pa.array([counts[at] / max(1, counts.sum())], pa.list_(pa.float32()))]
+            shares = counts[at] / max(1, counts.sum())
+            row = [batch.column("lang").slice(i, 1), pa.array([at.astype(np.uint16).tobytes()]), pa.array([shares.astype(np.float32).tobytes()])]
             yield pa.RecordBatch.from_arrays(row, ["lang", "ngrams", "shares"])
 
 
@@ -126,10 +127,16 @@ def train(docs: DataFrame, learn: Column) -> LanguageModel:
     most = max(LEAST_OF_EACH, *water_fill(SAMPLE, [1] * len(sizes), list(sizes.values())))
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, most / n))))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(3)), F.lit(1 << 40)) / (1 << 40)
-    sample = docs.where(draw < shares[F.col("lang")]).select("text", "lang").mapInArrow(_counts, "lang string, ngrams array<int>, shares array<float>").toPandas()
+    sample = docs.where(draw < shares[F.col("lang")]).select("text", "lang").mapInArrow(_counts, "lang string, ngrams binary, shares binary").toPandas()
     sample = sample.sort_values(["lang"], kind="stable", ignore_index=True)
     languages = sorted(set(sample["lang"]))
-    rows = [(np.append(at, BUCKETS), np.append(share * idf[at] * 10, 0.1), languages.index(lang)) for lang, at, share in zip(sample["lang"], sample["ngrams"], sample["shares"]) if len(at)]
+    rows = [(at, share, languages.index(lang)) for lang, at, share in zip(sample["lang"], sample["ngrams"], sample["shares"]) if at]
+
+    def example(i: int) -> tuple[np.ndarray, np.ndarray, int]:
+        # Weighted when needed, so the sample is held once and in its short form.
+        at, share = np.frombuffer(rows[i][0], np.uint16), np.frombuffer(rows[i][1], np.float32)
+        return np.append(at, BUCKETS), np.append(share * idf[at] * 10, 0.1), rows[i][2]
+
     order = np.random.default_rng(3).permutation(len(rows))
     # Every fifth row of a language is held, so that each language is fitted.
     turn = np.zeros(len(languages), int)
@@ -140,9 +147,9 @@ def train(docs: DataFrame, learn: Column) -> LanguageModel:
     model = FollowTheLeader(len(languages))
     for _ in range(EPOCHS):
         for i in fitted:
-            model.learn(*rows[i])
+            model.learn(*example(i))
     w = model.weights(slice(None))
-    logits = np.array([x @ w[at] for at, x, _ in (rows[i] for i in held)]).reshape(-1, len(languages))
+    logits = np.array([x @ w[at] for at, x, _ in map(example, held)]).reshape(-1, len(languages))
     labels = np.array([rows[i][2] for i in held], int)
     heats = np.geomspace(0.05, 20, 60)
     loss = [-np.log(_softmax(logits / t)[np.arange(len(labels)), labels] + 1e-12).sum() for t in heats]
