@@ -357,6 +357,12 @@ def run_requests_thresholds(spark: SparkSession, folder: str, out_dir: str | Non
     return requests.run_requests_thresholds(_tables(spark, folder), out_dir)
 
 
+def export_run_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the CSV tables and lookups of every accepted request and list them with their notes."""
+    t = _tables(spark, folder)
+    return requests.export_run_requests(t, _limits_text(t), out_dir)
+
+
 # --------------------------------------------------------------------------- standing result tables
 
 
