@@ -30,11 +30,15 @@ PLAN_COLUMNS = [
 
 
 def variable_classes(catalog: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each (instrument, variable) with its first matching class and limits; class null when unmapped."""
+    """Each (instrument, variable) with its first matching class and limits; class null when unmapped.
+
+    A variable that its instrument lists twice has one row.
+    """
     inst = scan_instruments(catalog)
     aliases = scan_parameter_classes(classes)
     matched = inst.join(F.broadcast(aliases), inst["variable"] == aliases["alias"], "left")
-    first = matched.groupBy("ref_des", "variable", "var_pos", "platform_type", "dataset_key").agg(
+    first = matched.groupBy("ref_des", "variable", "platform_type", "dataset_key").agg(
+        F.min("var_pos").alias("var_pos"),
         F.min(
             F.struct(
                 "class_order",
@@ -44,7 +48,7 @@ def variable_classes(catalog: DataFrame, classes: DataFrame) -> DataFrame:
                 "limits_text",
                 "valid",
             )
-        ).alias("c")
+        ).alias("c"),
     )
     return first.select(
         "ref_des",

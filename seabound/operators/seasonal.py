@@ -253,6 +253,14 @@ def climatology_series(
     return climatology_of_months(series, monthly, keys, center=center, data_keys=data_keys)
 
 
+def pooled_fit(values: DataFrame, keys: list[str], value: str = "v") -> DataFrame:
+    """``r2`` of the harmonic fit to each series' monthly means over all depth cells."""
+    per = _per_depth(values, keys, value).where(F.col("month").isNotNull())
+    mean = F.sum(F.col("n_d") * F.col("mean_d")) / F.sum("n_d")
+    monthly = per.groupBy(*keys, "month").agg(F.sum("n_d").alias("n"), mean.alias("mean"), F.lit(None).cast("double").alias("std"))
+    return with_harmonic_fit(monthly_arrays(monthly, keys), values.sparkSession).select(*keys, "r2")
+
+
 def month_moments(values: DataFrame, keys: list[str], value: str = "v") -> DataFrame:
     """Mergeable partial statistics of scalar series: n, mean and sum of squared deviations per month.
 

@@ -57,6 +57,12 @@ def flag_observations(samples: DataFrame, catalog: DataFrame, classes: DataFrame
     month (and pressure bin), 2 without a value, time or bounds, else 1. Values equal to
     a bound are inside. Samples are not shuffled unless the stored bins are many.
     """
+    rows = load_observations(samples, catalog).select("sample_id", *SERIES, "depth_idx", "time", "value", "pressure")
+    return with_flags(rows, catalog, classes, published).drop("pressure")
+
+
+def with_flags(rows: DataFrame, catalog: DataFrame, classes: DataFrame, published: DataFrame) -> DataFrame:
+    """Add ``gross_flag`` and ``climatology_flag`` to rows of a series, ``time``, ``value`` and ``pressure``."""
     series = scan_instruments(catalog).select("ref_des", F.col("variable").alias("parameter")).distinct()
     stored = published.where("status = 'ok'").join(F.broadcast(series), SERIES, "left_semi")
     gross = stored.where((F.col("test") == GROSS_RANGE) & F.col("mode").isin("fixed", "int"))
@@ -67,7 +73,8 @@ def flag_observations(samples: DataFrame, catalog: DataFrame, classes: DataFrame
     # One row per catalogued variable.
     known = series.join(limits, SERIES, "left").join(_latest(gross, SERIES, "gross"), SERIES, "left")
     known = known.join(_latest(seasonal.where("mode = 'fixed'"), SERIES, "whole"), SERIES, "left").join(sizes, SERIES, "left")
-    rows = load_observations(samples, catalog).join(F.broadcast(materialize(known)), SERIES, "left")
+    columns = rows.columns
+    rows = rows.join(F.broadcast(materialize(known)), SERIES, "left")
     rows = rows.withColumn("cell", F.floor(F.col("pressure") / F.col("cell_size")).cast("long"))
     rows = rows.join(F.broadcast(cells) if cells.count() <= BROADCAST_CELLS else cells, [*SERIES, "cell"], "left")
 
@@ -84,7 +91,7 @@ def flag_observations(samples: DataFrame, catalog: DataFrame, classes: DataFrame
     month = F.month("time") - 1
     bounds = lambda t: F.struct(t["result_id"].alias("result_id"), F.get(t["lower"], month).alias("lower"), F.get(t["upper"], month).alias("upper"))
     fitting = F.greatest(F.array_max(F.transform(holding, bounds)), F.when(F.col("whole").isNotNull(), bounds(F.col("whole"))))
-    rows = rows.select("sample_id", *SERIES, "depth_idx", "time", "value", gross_flag.alias("gross_flag"), fitting.alias("fitting"))
+    rows = rows.select(*columns, gross_flag.alias("gross_flag"), fitting.alias("fitting"))
     lower, upper = (_known(F.col(f"fitting.{side}")) for side in ("lower", "upper"))
     missing = value.isNull() | F.col("time").isNull() | lower.isNull() | upper.isNull()
     climatology_flag = F.when(missing, NOT_EVALUATED).when(_outside(value, lower, upper), SUSPECT).otherwise(PASS)

@@ -36,6 +36,7 @@ from seabound.operators.seasonal import (
     monthly_arrays,
     monthly_depth_averaged,
     monthly_pooled,
+    pooled_fit,
     repair_deviations,
     with_harmonic_fit,
     month_of,
@@ -195,12 +196,17 @@ def climatology(tables: Tables, center: str = "raw") -> DataFrame:
 
 
 def climatology_of(vals: DataFrame, center: str = "raw") -> DataFrame:
-    """Seasonal bounds per series and month of a value table (SERIES, ``time``, ``v``, depth_idx, limits)."""
+    """Seasonal bounds per series and month of a value table (SERIES, ``time``, ``v``, depth_idx, limits).
+
+    Array variables average their depth cells with equal weight for the bounds, while
+    ``r2`` is that of :func:`harmonic_fit`, whose means pool the cells.
+    """
     keys = SERIES
     series = vals.groupBy(*keys).agg(
         F.first("limit_lo").alias("limit_lo"), F.first("limit_hi").alias("limit_hi"), F.first("limits_text").alias("limits_text")
     )
-    return _month_rows(climatology_series(series, vals, keys, "v", center=center))
+    clim = climatology_series(series, vals, keys, "v", center=center)
+    return _month_rows(clim.drop("r2").join(pooled_fit(vals, keys), keys, "left"))
 
 
 def climatology_of_moments(moments: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seabound.operators import plan as plan_ops
 from seabound.operators.binning import depth_bin_grid as _depth_bin_grid
 from seabound.operators.cleaning import clean_observations as _clean_observations
-from seabound.plans import backtest, decimation, diagnostics, flags, reports, requests, series, store, thresholds, versions
+from seabound.plans import backtest, decimation, diagnostics, flags, quality, reports, requests, series, store, thresholds, versions
 from seabound.session import materialize, run_folder
 from seabound.streaming import jobs as streaming
 from seabound.sources import catalog as cat
@@ -413,6 +413,29 @@ def threshold_drift(spark: SparkSession, folder: str) -> DataFrame:
     return flags.threshold_drift(t.published, t.candidates)
 
 
+# --------------------------------------------------------------------------- quality reports
+
+
+def monthly_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count missing, masked, good and flagged values of each series month by month."""
+    return quality.monthly_quality_report(_tables(spark, folder))
+
+
+def suggest_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Propose annotations for periods outside the thresholds that nothing masks yet."""
+    return quality.suggest_annotations(_tables(spark, folder))
+
+
+def bin_climatology_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which pressure bins have seasonal thresholds, and for which months."""
+    return quality.bin_climatology_coverage(_tables(spark, folder))
+
+
+def threshold_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """List the variables and tests that a whole run leaves without a usable lookup."""
+    return quality.threshold_gaps(*_results(spark, folder))
+
+
 # --------------------------------------------------------------------------- streaming
 
 

@@ -3,6 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from seabound import runs
 from seabound.operators import seasonal
 
 
@@ -55,3 +56,12 @@ def test_harmonic_fit_matches_least_squares(spark):
         fit = a @ beta
         r2 = 1 - ((y - fit) ** 2).sum() / ((y - y.mean()) ** 2).sum()
         assert abs(got[k].r2 - r2) < 1e-8
+
+
+def test_climatology_reports_the_fit_of_pooled_means(spark, data_dir):
+    """Array variables too, although their bounds average the depth cells."""
+    folder = f"{data_dir}/sf0.001"
+    fit = {(r.ref_des, r.parameter): r.r2 or 0.0 for r in runs.harmonic_fit(spark, folder).collect()}
+    found = runs.climatology(spark, folder).collect()
+    assert any("velocity" in r.parameter for r in found)
+    assert all(abs(r.r2 - fit.get((r.ref_des, r.parameter), 0.0)) < 1e-9 for r in found)
