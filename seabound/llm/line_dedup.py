@@ -46,45 +46,56 @@ def _distinct_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 class LineRuns:
     """Sorted runs of the line keys of all batches so far, in levels.
 
-    Each batch adds one run to the first level. A level that holds ``fan_in`` runs
-    is merged into one run of the next level, so a line is rewritten once per level
-    and a search meets few runs, however many batches came before.
+    Each batch is joined against the runs: its new lines become a run of the first
+    level, so every line stands in one run only, and what it adds to known lines is
+    kept apart. A level that holds ``fan_in`` runs is merged into one run of the next
+    level, so a line is rewritten once per level and a search meets few runs, however
+    many batches came before.
     """
 
     def __init__(self, fan_in: int = 4):
         self.fan_in = fan_in
         self.levels: list[list[DataFrame]] = []
-
-    @staticmethod
-    def _run(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("line").agg(F.sum("documents").alias("documents"), F.max("last").alias("last"))
-        return stored(merged.sortWithinPartitions("line"), "line-run")
+        self.again: list[DataFrame] = []
 
     def runs(self) -> list[DataFrame]:
         return [run for level in self.levels for run in level]
 
+    def _marked(self, lines: DataFrame) -> DataFrame:
+        """``lines`` with ``known``: whether an earlier batch held the key."""
+        if not self.runs():
+            return lines.withColumn("known", F.lit(False))
+        seen = _union(self.runs()).select("line", F.lit(True).alias("held"))
+        return lines.join(seen, "line", "left").select(*lines.columns, F.col("held").isNotNull().alias("known"))
+
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The rows of ``lines`` whose key no earlier batch held."""
-        for run in self.runs():
-            lines = lines.join(run, "line", "left_anti")
-        return lines
+        return self._marked(lines).where("NOT known").drop("known")
 
     def add(self, lines: DataFrame) -> None:
         """Take in a batch: rows of ``line`` and ``doc_id``, once per document."""
-        run = self._run(lines.select("line", F.lit(1).cast("long").alias("documents"), F.col("doc_id").alias("last")))
+        batch = lines.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last"))
+        batch = stored(self._marked(batch).sortWithinPartitions("line"), "line-run")
+        if self.levels:
+            self.again.append(batch.where("known").drop("known"))
+        run = batch.where("NOT known").drop("known")
         for depth in range(len(self.levels) + 1):
             if depth == len(self.levels):
                 self.levels.append([])
             self.levels[depth].append(run)
             if len(self.levels[depth]) < self.fan_in:
                 return
-            run = self._run(_union(self.levels[depth]))
+            run = stored(_union(self.levels[depth]).repartition("line").sortWithinPartitions("line"), "line-run")
             self.levels[depth] = []
 
     def repeated(self, least: int) -> DataFrame:
         """Keys held by at least ``least`` documents, with the largest doc_id that holds each."""
-        totals = _union(self.runs()).groupBy("line").agg(F.sum("documents").alias("documents"), F.max("last").alias("last"))
-        return totals.where(F.col("documents") >= least).select("line", "last")
+        lines = _union(self.runs())
+        if self.again:
+            more = _union(self.again).groupBy("line").agg(F.sum("documents").alias("more"), F.max("last").alias("later"))
+            total = F.col("documents") + F.coalesce("more", F.lit(0))
+            lines = lines.join(more, "line", "left").select("line", total.alias("documents"), F.greatest("last", "later").alias("last"))
+        return lines.where(F.col("documents") >= least).select("line", "last")
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:

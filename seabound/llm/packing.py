@@ -16,6 +16,8 @@ from seabound.llm.token_ids import encoder
 
 TOKENS = 2048
 GROUP = 20_000
+# Weights of tokens, documents and attention cost. The small ones decide between bins of equal token room.
+WEIGHTS = (1.0, 1e-7, 1e-7)
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -44,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = TOKENS, end: int
     return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
-def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int, weights: Sequence[float] = (1.0, 0.0, 0.0), rule: str = "norm") -> np.ndarray:
+def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int, weights: Sequence[float] = WEIGHTS, rule: str = "norm") -> np.ndarray:
     """The bin of each item, by vector best-fit in order of falling length.
 
     A bin holds at most ``tokens`` tokens, ``documents`` items and an attention
@@ -84,12 +86,15 @@ def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int, weight
     return bins
 
 
-def pack(pieces: DataFrame, tokens: int = TOKENS, documents: int | None = None, cost: int | None = None) -> DataFrame:
+def pack(
+    pieces: DataFrame, tokens: int = TOKENS, documents: int | None = None, cost: int | None = None, weights: Sequence[float] = WEIGHTS, rule: str = "norm"
+) -> DataFrame:
     """Assign each piece to a sequence and a place in it.
 
     Adds ``sequence_id`` and ``offset`` to the columns of ``token_pieces``, so the ids
     of a sequence are those of its pieces in order of ``offset``. Without limits on
-    documents and attention cost only the tokens bind. Pieces are packed in random
+    documents and attention cost only the tokens bind; ``weights`` and ``rule`` choose
+    between sequences with room, as in :func:`best_fit`. Pieces are packed in random
     groups of about 20,000, so a task's work is bounded, and a group wastes at most
     the room of its last sequences. Packing sees only lengths; the ids join afterwards.
     """
@@ -100,12 +105,12 @@ def pack(pieces: DataFrame, tokens: int = TOKENS, documents: int | None = None,
 
     def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "piece", "digest"], kind="stable", ignore_index=True)
-        bins = best_fit(group["length"].to_numpy(), tokens, documents or tokens, cost or tokens**2)
+        bins = best_fit(group["length"].to_numpy(), tokens, documents or tokens, cost or tokens**2, weights, rule)
         group["sequence_id"] = bins + (int(key[0]) << 32)
         group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
         return group[["row", "sequence_id", "offset"]]
 
-    grouped = pieces.select("row", "doc_id", "piece", "length", "digest", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group"))
+    grouped = pieces.select("row", "doc_id", "piece", "length", "digest", F.pmod(F.xxhash64(F.coalesce("doc_id", "row"), "piece"), F.lit(groups)).alias("group"))
     places = grouped.groupBy("group").applyInPandas(fill, "row long, sequence_id long, offset long")
     # Hashing the places spares a sort of the ids.
     return pieces.join(places.hint("shuffle_hash"), "row").select(*columns, "sequence_id", "offset")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from math import log
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KNOWN_WORDS = 600_000
+# Bytes of counted words kept from batch to batch, about 600,000 words of usual length.
+KNOWN_BYTES = 90_000_000
 SPACE = "▁"
 # What an unknown character costs beyond the rarest piece.
 UNKNOWN = 10.0
@@ -31,13 +33,20 @@ def unigram_pieces(model: str) -> dict[str, float]:
     return {found.id_to_piece(i): -log(rank) - total for rank, i in enumerate(own, 1)}
 
 
+def _pretokens(text: str | None) -> list[str]:
+    if not text:
+        return []
+    return _BREAK.split(text) if "  " in text else text.split(" ")
+
+
 class UnigramCounter:
     """Counts the pieces of the likeliest segmentation of each text.
 
     A text is a row of pre-tokens, each a word with the spaces before it. Sorted,
-    the distinct pre-tokens are the depth-first order of their trie: a pre-token
-    goes on from the forward scores of the beginning it shares with the one before.
-    Counts of complete pre-tokens are kept in ``known``, which is emptied when full.
+    the distinct pre-tokens of all texts of a batch are the depth-first order of their
+    trie: a pre-token goes on from the forward scores of the beginning it shares with
+    the one before. Counts of complete pre-tokens are kept in ``known`` for later
+    batches; it is emptied when they take more than ``KNOWN_BYTES``.
     """
 
     def __init__(self, pieces: Mapping[str, float]):
@@ -45,18 +54,22 @@ class UnigramCounter:
         self.longest = max(map(len, pieces), default=1)
         self.unknown = min(pieces.values(), default=0.0) - UNKNOWN
         self.known: dict[str, int] = {}
-
-    def count(self, text: str | None) -> int:
-        if not text:
-            return 0
-        parts = _BREAK.split(text) if "  " in text else text.split(" ")
-        new = set(parts).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known.clear()
-                new = set(parts)
-            self._learn(sorted(new))
-        return sum(map(self.known.__getitem__, parts))
+        self.held = 0
+        self.steps = 0
+
+    def count(self, texts: Iterable[str | None]) -> list[int]:
+        """The number of pieces of each text; ``texts`` is read twice."""
+        new: set[str] = set()
+        for text in texts:
+            new.update(_pretokens(text))
+        new.difference_update(self.known)
+        self._learn(sorted(new))
+        found = [sum(map(self.known.__getitem__, _pretokens(text))) for text in texts]
+        self.held += sum(map(getsizeof, new)) + 100 * len(new)
+        if self.held > KNOWN_BYTES:
+            self.known.clear()
+            self.held = 0
+        return found
 
     def _learn(self, words: list[str]) -> None:
         pieces, longest = self.pieces.get, self.longest
@@ -69,6 +82,7 @@ class UnigramCounter:
                     break
                 shared += 1
             del scores[shared + 1 :], counts[shared + 1 :]
+            self.steps += len(token) - shared
             for end in range(shared + 1, len(token) + 1):
                 last = token[end - 1]
                 best, count = (scores[-1] + self.unknown, counts[-1] + len(last.encode())) if last not in self.pieces else (-1e300, 0)
@@ -82,16 +96,26 @@ class UnigramCounter:
             self.known[word] = counts[-1]
 
 
+class _Texts:
+    """An Arrow column as Python texts, one at a time, as often as they are read."""
+
+    def __init__(self, column: pa.Array):
+        self.column = column
+
+    def __iter__(self) -> Iterator[str | None]:
+        return (text.as_py() for text in self.column)
+
+
 def count_tokens(docs: DataFrame, pieces: Mapping[str, float]) -> DataFrame:
     """Add ``n_tokens``, the number of tokens of each whole text, replacing a column of that name.
 
     Characters without a piece count as their UTF-8 bytes. Null and empty texts have no tokens.
+    Texts are counted whole, however long; equal texts get equal counts, and an empty table none.
     """
     pieces = dict(pieces)
 
     def counts(texts: pa.Array) -> pa.Array:
-        counter = _counter(pieces)
-        return pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
+        return pa.array(_counter(pieces).count(_Texts(texts)), pa.int64())
 
     return docs.withColumn("n_tokens", F.arrow_udf(counts, "long")("text"))
 

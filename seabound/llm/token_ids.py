@@ -7,8 +7,10 @@ import re
 from array import array
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from sys import getsizeof
 
-KNOWN_WORDS = 700_000
+# Bytes of encoded words kept from batch to batch, about 700,000 words of usual length.
+KNOWN_BYTES = 150_000_000
 _SPACES = tuple(c + " " for c in map(chr, range(0x3001)) if c.isspace())
 _BREAK = re.compile(r" (?=\S)")
 # Byte-level vocabularies write a byte as the character of its number if that is
@@ -49,7 +51,8 @@ class WordEncoder:
     The tokenizer never joins a space to what stands before it, so a text's ids
     are those of its parts, each starting at a space. ``known`` maps a part
     without its leading space to its ids; the first part of a text, which has
-    none, is kept under a space and the part. It is emptied when full.
+    none, is kept under a space and the part. It is emptied when its words take more
+    than ``KNOWN_BYTES``.
     """
 
     def __init__(self, path: str):
@@ -59,6 +62,7 @@ class WordEncoder:
         self.merged = _merger(path)
         self.ends = {c: array("I", self.tokenizer.encode(c, add_special_tokens=False).ids).tobytes() for c in ".,"}
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -67,12 +71,15 @@ class WordEncoder:
             own = _BREAK.split(text) if any(s in text for s in _SPACES) else text.split(" ")
             own[0] = " " + own[0]
             parts.append(own)
-        new = set().union(*parts)
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-        self._learn(new.difference(self.known))
+        new = set().union(*parts).difference(self.known)
+        self._learn(new)
         ids = self.known.__getitem__
-        return [b"".join(map(ids, own)) for own in parts]
+        found = [b"".join(map(ids, own)) for own in parts]
+        self.held += sum(map(getsizeof, new)) + sum(map(getsizeof, map(ids, new))) + 100 * len(new)
+        if self.held > KNOWN_BYTES:
+            self.known.clear()
+            self.held = 0
+        return found
 
     def _learn(self, words: set[str]) -> None:
         other = []

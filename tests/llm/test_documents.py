@@ -62,6 +62,9 @@ def test_line_runs_are_merged_by_level(spark):
         runs.add(spark.createDataFrame([(7, batch), (batch + 10, batch)], "line long, doc_id long"))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     assert [tuple(r) for r in runs.repeated(3).collect()] == [(7, 4)]
+    # Every line stands in one run only; later documents are counted apart.
+    assert sorted(r.line for run in runs.runs() for r in run.collect()) == [7, 10, 11, 12, 13, 14]
+    assert [r.line for again in runs.again for r in again.collect()] == [7] * 4
     assert [r.line for r in runs.unseen(spark.createDataFrame([(7, 9), (99, 9)], "line long, doc_id long")).collect()] == [99]
 
 
@@ -126,6 +129,17 @@ def test_best_fit_keeps_every_limit():
             assert own.sum() <= 1000 and len(own) <= 3 and (own**2).sum() <= 600_000
 
 
+def test_every_capacity_can_choose_the_bin():
+    # The last item fits both open bins: one has less token room, the other more documents.
+    lengths = np.array([750, 400, 300, 100])
+    chosen = [best_fit(lengths, 1000, 10, 10**6, weights).tolist() for weights in ((1, 0, 0), (0, 1, 0), (0, 0, 1))]
+    assert chosen == [[0, 1, 1, 0], [0, 1, 1, 1], [0, 1, 1, 0]]
+    # By default the other capacities only break ties, so no more bins are opened.
+    rng = np.random.default_rng(2)
+    lengths = rng.integers(1, 900, 400)
+    assert best_fit(lengths, 2048, 2048, 2048**2).max() == best_fit(lengths, 2048, 2048, 2048**2, (1, 0, 0)).max()
+
+
 def test_license_notices_are_found(spark):
     # Made-up texts around real notices.
     filler = " ".join(f"word{i}" for i in range(300))

@@ -1,5 +1,7 @@
 """Models, fingerprints, token counts and vector search."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from seabound.llm import language_id, toxicity
 from seabound.llm.queries import document_languages, document_toxicity
 from seabound.llm.spot_signatures import likeness, signatures, with_next
-from seabound.llm.token_counts import UnigramCounter, unigram_pieces
+from seabound.llm.token_counts import UnigramCounter, count_tokens, unigram_pieces
 from seabound.llm.vector_search import top_k
 
 
@@ -62,8 +64,37 @@ def test_token_counts_equal_a_unigram_model(tokenizers):
             piece.score = pieces[piece.piece]
     other = SentencePieceProcessor(model_proto=model.SerializeToString())
     counter = UnigramCounter(pieces)
-    for text in ["", "a", "Counting the tokens of shared beginnings: count, counted, counter.", "two  spaces   here ", "línea\nnueva 🙂", "x" * 500]:
-        assert counter.count(text) == len(other.encode(text)), text
+    texts = ["", "a", "Counting the tokens of shared beginnings: count, counted, counter.", "two  spaces   here ", "línea\nnueva 🙂", "x" * 500]
+    assert counter.count([*texts, None]) == [*(len(other.encode(text)) for text in texts), 0]
+
+
+def test_token_counts_equal_a_plain_search(spark, monkeypatch):
+    pieces = {"▁": -3.0, "a": -2.0, "b": -2.5, "▁a": -2.2, "ab": -3.1, "▁ab": -4.4, "aba": -4.0, "ba": -3.3}
+    rng = np.random.default_rng(4)
+    texts = [None, "", " ", "  a", "é ab", *("".join(rng.choice(list("aab b"), n)) for n in range(60))]
+
+    def plain(text):
+        token = "▁" + text.replace(" ", "▁")
+        best = [(0.0, 0)]
+        for end in range(1, len(token) + 1):
+            ways = [(best[start][0] + pieces[token[start:end]], best[start][1] + 1) for start in range(end) if token[start:end] in pieces]
+            best.append(max(ways) if ways else (best[-1][0] - 100, best[-1][1] + len(token[end - 1].encode())))
+        return best[-1][1]
+
+    # Pre-tokens are counted on their own: a word and the spaces before it, all but the last of which are part of it.
+    whole = [sum(map(plain, re.split("(?<=[^ ]) ", text))) if text else 0 for text in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n_tokens long, text string").repartition(3)
+    found = count_tokens(docs, pieces)
+    assert sorted((r.text or "", r.n_tokens) for r in found.collect()) == sorted((text or "", n) for text, n in zip(texts, whole))
+    assert found.columns == ["n_tokens", "text"] and count_tokens(docs.limit(0), pieces).count() == 0
+
+
+def test_texts_of_a_batch_share_word_beginnings():
+    pieces = {c: -1.0 for c in "▁abcdefghij"}
+    texts = [f"abcdefgh{end}" for end in "abcdefghij"]
+    together, alone = UnigramCounter(pieces), UnigramCounter(pieces)
+    assert together.count(texts) == [n for text in texts for n in alone.count([text])]
+    assert (together.steps, alone.steps) == (9 + 10, 100)
 
 
 def test_fingerprints_and_next_documents(corpus):
