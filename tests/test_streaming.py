@@ -89,3 +89,19 @@ def test_streaming_climatology_merges_moments(spark, data_dir, scratch):
         assert r.n == b.n
         for x, y in ((r.mean, b.mean), (r.std, b.std), (r.lower, b.lower), (r.upper, b.upper)):
             assert (x is None) == (y is None) and (x is None or abs(x - y) <= 1e-9 * max(1.0, abs(y)))
+
+
+def test_files_that_have_arrived_make_one_batch(spark, data_dir, scratch):
+    tables = Tables.from_folder(spark, f"{data_dir}/sf0.001")
+    schema = tables.samples.schema
+    _deliver(_arrivals(spark, tables, f"{scratch}/parts"), f"{scratch}/inbox")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    out, state, ckpt = jobs.folders(f"{scratch}/gr")
+    jobs.maintain_gross_range(jobs.read_sample_stream(spark, f"{scratch}/inbox", schema), tables.catalog, tables.classes, schema, state, out, ckpt)
+    assert os.listdir(f"{state}/values") == ["batch=0"]
+    out, _, ckpt = jobs.folders(f"{scratch}/in")
+    jobs.ingest_observations(jobs.read_sample_stream(spark, f"{scratch}/inbox", schema), tables.catalog, schema, out, ckpt)
+    with open(f"{ckpt}/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(provider, None) == before
