@@ -68,3 +68,32 @@ def test_window_keeps_whole_end_second(spark):
     )
     got = [r.ok for r in df.select(cleaning.in_window(end_text=F.lit("2020-05-01T00:00:00Z")).alias("ok")).collect()]
     assert got == [True, False, False]
+
+
+def test_flagging_runs_as_compiled_code(spark):
+    """Samples become rows per variable and cell in compiled code, and meet their annotations once, before."""
+    catalog = spark.createDataFrame(
+        [("AA-BB01-01-ADCP01", "fixed", "aa-bb01-01-adcp01-streamed-main", "['temp', 'speed']")],
+        "ref_des string, platform_type string, dataset_key string, variables string",
+    )
+    ids = spark.createDataFrame([("PD1", "speed")], "id string, netcdf_name string")
+    annotations = spark.createDataFrame(
+        [(1, "AA-BB01-01-ADCP01", None, [1], _ms(T0), None, "fail")],
+        "annotation_id long, ref_des string, stream string, parameters array<bigint>, begin_dt long, end_dt long, qc_flag string",
+    )
+    samples = spark.createDataFrame(
+        [(1, "AA-BB01-01-ADCP01", "main", T0 + dt.timedelta(hours=1), "2030-01-01", 1.0, [5.0, float("nan"), None]), (2, "AA-BB01-01-ADCP01", "main", None, "2030-01-01", 2.0, None)],
+        "sample_id long, ref_des string, stream string, time timestamp, time_coverage_end string, temp double, speed array<double>",
+    )
+    flagged = cleaning.flagged_observations(samples, annotations, ids, catalog)
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    generate = [line for line in flagged._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in line]
+    assert len(generate) == 2 and not any("lambda" in line for line in generate), plan
+    got = {(r.sample_id, r.parameter, r.depth_idx): (r.value, r.rollup_flag, r.param_flag, r.clean_value) for r in flagged.collect()}
+    assert got == {
+        (1, "temp", None): (1.0, 0, 0, 1.0),
+        (1, "speed", 0): (5.0, 0, 4, None),
+        (1, "speed", 1): (None, 0, 4, None),
+        (1, "speed", 2): (None, 0, 4, None),
+        (2, "temp", None): (2.0, None, None, None),
+    }
