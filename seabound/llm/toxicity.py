@@ -18,6 +18,7 @@ TOXIC_SAMPLE, CLEAN_SAMPLE = 2000, 4000
 EPOCHS = 12
 BATCH = 64
 KNOWN_WORDS = 600_000
+WORDS_AT_ONCE = 20_000
 _WORD = re.compile(r"\w+")
 _FACTOR = np.uint64(0x100000001B3)
 
@@ -37,6 +38,20 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(owners)
 
 
+def _grams_by_word(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all words, word by word, and their number for each word.
+
+    Takes some words at a time, as :func:`subwords` needs many times the room of its result.
+    """
+    found, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        some = words[start : start + WORDS_AT_ONCE]
+        grams, of = subwords(some)
+        found.append(grams[np.argsort(of, kind="stable")].astype(np.int32))
+        counts.append(np.bincount(of, minlength=len(some)))
+    return np.concatenate(found), np.concatenate(counts)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -83,17 +98,15 @@ def fit(bags: Iterable[Iterable[str]], toxic: np.ndarray, seed: int = 5) -> Toxi
     of its words is, so its probability joins those of its distinct words.
     """
     places: dict[str, int] = {}
-    docs = [np.array([places.setdefault(w, len(places)) for w in bag], np.int64) for bag in bags]
+    docs = [np.array([places.setdefault(w, len(places)) for w in bag], np.int32) for bag in bags]
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (SIZE, BUCKETS)).astype(np.float32)
     output = rng.normal(0, 0.3, (SIZE, 2)).astype(np.float32)
     bias = np.array([3.0, -3.0], np.float32)
     if not len(docs) or not places:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -6.0)
-    grams, of = subwords(list(places))
-    order = np.argsort(of, kind="stable")
-    grams, ends = grams[order].astype(np.int32), np.cumsum(np.bincount(of, minlength=len(places)))
-    counts = np.diff(ends, prepend=0)
+    grams, counts = _grams_by_word(list(places))
+    ends = np.cumsum(counts)
     squares = [np.full_like(a, 1e-8) for a in (vectors, output, bias)]
     for epoch in range(EPOCHS):
         rate = 0.15 * (1 - epoch / EPOCHS)
@@ -132,9 +145,11 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel:
     labels = labels.where(learn & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     turn = [F.xxhash64("doc_id", F.lit(5)), F.col("doc_id")]
     chosen = labels.where("toxic = 1").orderBy(*turn).limit(TOXIC_SAMPLE).union(labels.where("toxic = 0").orderBy(*turn).limit(CLEAN_SAMPLE))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").mapInArrow(_bags, "toxic int, words array<string>").toPandas()
-    sample = sample.assign(key=sample["words"].map(lambda words: " ".join(words[:20]))).sort_values(["toxic", "key"], kind="stable", ignore_index=True)
-    return fit(sample["words"], sample["toxic"].to_numpy())
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").mapInArrow(_bags, "toxic int, words array<string>").toArrow()
+    # The words stay in Arrow's short form; only those of one text at a time become strings.
+    toxic, words = sample["toxic"].to_numpy(), sample["words"]
+    order = sorted(range(len(words)), key=lambda i: (toxic[i], " ".join(words[i].as_py()[:20])))
+    return fit((words[i].as_py() for i in order), toxic[order])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

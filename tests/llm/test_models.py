@@ -1,6 +1,7 @@
 """Models, fingerprints, token counts and vector search."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -49,6 +50,18 @@ def test_misspelt_words_share_subwords():
     assert model.score("a horriblle day") > model.score("a nice day") + 0.2
 
 
+def test_subwords_of_many_words_take_little_memory():
+    words = [f"training{i}" for i in range(100_000)]
+    tracemalloc.start()
+    grams, counts = toxicity._grams_by_word(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * grams.nbytes
+    of = np.repeat(np.arange(len(words)), counts)
+    every, owners = toxicity.subwords(words)
+    assert (grams == every[np.argsort(owners, kind="stable")]).all() and (of == np.sort(owners)).all()
+
+
 def test_token_counts_equal_a_unigram_model(tokenizers):
     pb = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     from sentencepiece import SentencePieceProcessor
