@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from sys import getsizeof
 
+import numpy as np
+
 # Bytes of encoded words kept from batch to batch, about 700,000 words of usual length.
 KNOWN_BYTES = 150_000_000
 _SPACES = tuple(c + " " for c in map(chr, range(0x3001)) if c.isspace())
@@ -17,6 +19,9 @@ _BREAK = re.compile(r" (?=\S)")
 # visible, and the other bytes, in order, as the characters from 256 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 _BYTES = {chr(b): b for b in range(256) if b not in _HIDDEN} | {chr(256 + i): b for i, b in enumerate(_HIDDEN)}
+# How byte-level tokenizers split a text before they merge bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_ASCII = dict.fromkeys(range(128))
 _loaded: dict[str, WordEncoder] = {}
 
 
@@ -27,11 +32,13 @@ def encoder(path: str) -> WordEncoder:
     return _loaded[path]
 
 
-def _merger(path: str) -> Callable[[str], list[int]]:
-    """The merges of a tokenizer file, applied to a whole string without splitting it first.
+def _merger(path: str) -> tuple[Callable[[list[str]], list[bytes]], Callable[[str], list[int]]]:
+    """The merges of a tokenizer file, applied to words of letters with a space before each, and to any text.
 
     tiktoken merges single words several times faster than tokenizers. It takes
-    the lowest id first, so ids must rise in the order of the merges.
+    the lowest id first, so ids must rise in the order of the merges. Many words go
+    in one call, as a call costs more than merging a word; the lengths of the tokens
+    tell where each word ends.
     """
     from tiktoken import Encoding
 
@@ -42,7 +49,21 @@ def _merger(path: str) -> Callable[[str], list[int]]:
         raise ValueError(f"token ids do not follow the order of the merges: {path}")
     letters = [piece for piece in model["vocab"] if len(piece) == 1]
     ranks = {bytes(_BYTES[c] for c in piece): model["vocab"][piece] for piece in letters + merges}
-    return Encoding(Path(path).stem, pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encode, split = (Encoding(Path(path).stem, pat_str=x, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for x in (" [^ ]+", _SPLIT))
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[list(ranks.values())] = [len(piece) for piece in ranks]
+
+    def merged(words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        text = " " + " ".join(words)
+        ids = np.array(encode(text), "<u4")
+        starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == ord(" "))
+        cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]) - sizes[ids], starts)).tolist()
+        found = ids.tobytes()
+        return [found[a:b] for a, b in zip(cuts, [*cuts[1:], len(found)])]
+
+    return merged, split
 
 
 class WordEncoder:
@@ -59,7 +80,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.merged = _merger(path)
+        self.merged, self.split = _merger(path)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.ends = {c: array("I", self.tokenizer.encode(c, add_special_tokens=False).ids).tobytes() for c in ".,"}
         self.known: dict[str, bytes] = {}
         self.held = 0
@@ -82,22 +104,27 @@ class WordEncoder:
         return found
 
     def _learn(self, words: set[str]) -> None:
-        other = []
+        other, ended, stems = [], [], set()
         for word in words:
-            ends = word[-1:] in (".", ",")
-            stem = word[:-1] if ends else word
+            stem = word[:-1] if word[-1:] in (".", ",") else word
             if not stem.isalpha():
                 other.append(word)
                 continue
-            if stem not in self.known:
-                self.known[stem] = self._word_ids(stem)
-            if ends:
-                self.known[word] = self.known[stem] + self.ends[word[-1]]
-        # Parts with digits, signs or line ends need the tokenizer's own splitting.
-        raw = [word[1:] if word[:1] == " " else " " + word for word in other]
-        for word, found in zip(other, self.tokenizer.encode_batch(raw, add_special_tokens=False)):
+            stems.add(stem)
+            if stem is not word:
+                ended.append(word)
+        # A space and a word of letters are never split by the tokenizer.
+        plain = list(stems.difference(self.known))
+        self.known.update(zip(plain, self.merged(plain)))
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.ends[word[-1]]
+        rest = []
+        for word in other:
+            raw = word[1:] if word[:1] == " " else " " + word
+            # Letters and ASCII characters are of the same kind in every version of Unicode.
+            if (word.isascii() or (word.translate(_ASCII) or "a").isalpha()) and not any(token in raw for token in self.added):
+                self.known[word] = array("I", self.split(raw)).tobytes()
+            else:
+                rest.append((word, raw))
+        for (word, _), found in zip(rest, self.tokenizer.encode_batch([raw for _, raw in rest], add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
-
-    def _word_ids(self, word: str) -> bytes:
-        """The ids of a space and a word of letters, which the tokenizer never splits."""
-        return array("I", self.merged(" " + word)).tobytes()

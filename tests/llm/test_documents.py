@@ -95,6 +95,22 @@ def test_token_ids_equal_the_tokenizer(tokenizers):
     assert encoder.encode(texts) == want == encoder.encode(texts)
 
 
+def test_words_with_signs_are_merged_without_the_tokenizer(tokenizers):
+    encoder = WordEncoder(f"{tokenizers}/byte_bpe_50k.json")
+    # Made-up words with signs, digits and line ends.
+    texts = ["naïve&&& it's.\nOver", "3.5% (été), we'll!", "été.\n\n don't\r\nx1y2"]
+    want = [np.array(x.ids, "<u4").tobytes() for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    left = []
+
+    class Slow:
+        def encode_batch(self, parts, add_special_tokens):
+            left.extend(parts)
+            return []
+
+    encoder.tokenizer = Slow()
+    assert encoder.encode(texts) == want and not left
+
+
 def test_packing_keeps_every_token_once(corpus, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.json"
     found = pack(token_pieces(corpus, path)).toPandas()
