@@ -149,3 +149,16 @@ def test_backtest_counts_later_values_outside_early_bounds(spark):
         assert (r.n_early, r.n_later, r.n_unbounded, r.n_outside) == (len(good) - len(later), len(later), len(later) - len(bounded), outside)
         assert abs(r.share_outside - outside / len(bounded)) < 1e-12
         assert (r.n_unbounded > 0) == (test == "climatology")
+
+
+def test_one_mode_stores_only_its_values(spark, monkeypatch):
+    tables, kept, binned = _tables(spark)[0], [], []
+    stored, with_bins = th.stored, th.with_bins
+    monkeypatch.setattr(th, "stored", lambda df, label: kept.append(stored(df, label)) or kept[-1])
+    monkeypatch.setattr(th, "with_bins", lambda rows, *rest: binned.append(rows) or with_bins(rows, *rest))
+    whole = th.derive(tables).gross.where("mode = 'int'").select("ref_des", "parameter", "n", "lower", "upper").collect()
+    found = th.profiler_integrated_thresholds(tables).select("ref_des", "parameter", "n", "lower", "upper").collect()
+    assert found == whole and len(found) > 0
+    assert [r.mode for r in kept[1].select("mode").distinct().collect()] == ["int"]
+    # Bins are found once for all depth cells of a variable.
+    assert "cells" in binned[0].columns
