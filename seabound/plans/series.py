@@ -202,9 +202,7 @@ def climatology_of(vals: DataFrame, center: str = "raw") -> DataFrame:
     ``r2`` is that of :func:`harmonic_fit`, whose means pool the cells.
     """
     keys = SERIES
-    series = vals.groupBy(*keys).agg(
-        F.first("limit_lo").alias("limit_lo"), F.first("limit_hi").alias("limit_hi"), F.first("limits_text").alias("limits_text")
-    )
+    series = vals.groupBy(*keys).agg(*[F.first(c).alias(c) for c in LIMITS])
     clim = climatology_series(series, vals, keys, "v", center=center)
     return _month_rows(clim.drop("r2").join(pooled_fit(vals, keys), keys, "left"))
 

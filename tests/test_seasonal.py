@@ -65,3 +65,10 @@ def test_climatology_reports_the_fit_of_pooled_means(spark, data_dir):
     found = runs.climatology(spark, folder).collect()
     assert any("velocity" in r.parameter for r in found)
     assert all(abs(r.r2 - fit.get((r.ref_des, r.parameter), 0.0)) < 1e-9 for r in found)
+
+
+def test_monthly_statistics_do_not_sort_the_values(spark, capsys):
+    values = spark.createDataFrame([("a", None, None, 1.0, 0.0, 9.0, "[0, 9]")], "k string, depth_idx int, time timestamp, v double, limit_lo double, limit_hi double, limits_text string")
+    seasonal.month_moments(values, ["k"]).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
