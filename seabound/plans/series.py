@@ -113,9 +113,7 @@ def gross_range_of(vals: DataFrame, *, exact: bool = True, kurtosis_offset: floa
 
 def gross_range(tables: Tables, *, exact: bool = True, kurtosis_offset: float = 3.0, arrays_only: bool = False) -> DataFrame:
     """Gross range per series over uncleaned in-limit values."""
-    vals = in_limit_values(tables)
-    if arrays_only:
-        vals = vals.where(F.col("depth_idx").isNotNull())
+    vals = in_limit_values(tables, load_observations_full(tables.samples, tables.catalog, arrays_only))
     return gross_range_of(vals, exact=exact, kurtosis_offset=kurtosis_offset)
 
 

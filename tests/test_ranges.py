@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seabound.operators import ranges
+from seabound.sources import observations
 
 
 def _values(spark, groups):
@@ -73,3 +74,16 @@ def test_clamp_records_change(spark):
     stats = ranges.gross_range_stats(vals, ["k"], "v", kurtosis_offset=0.0)
     row = ranges.clamp_to_limits(stats).collect()[0]
     assert row.lower >= 0.0 and row.upper <= 100.0
+
+
+def test_profile_observations_read_no_scalar_columns(spark):
+    samples = spark.createDataFrame(
+        [(1, "AA-BB01-01-ADCP01", "main", None, "2030-01-01", 1.0, [0.5, float("nan")])],
+        "sample_id long, ref_des string, stream string, time timestamp, time_coverage_end string, temp double, east array<double>",
+    )
+    catalog = spark.createDataFrame(
+        [("AA-BB01-01-ADCP01", "fixed", "aa-bb01-01-adcp01-streamed-main", "['temp', 'east']")],
+        "ref_des string, platform_type string, dataset_key string, variables string",
+    )
+    rows = observations.load_observations_full(samples, catalog, arrays_only=True).collect()
+    assert [(r.parameter, r.depth_idx, r.value) for r in rows] == [("east", 0, 0.5), ("east", 1, None)]
