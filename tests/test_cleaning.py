@@ -97,3 +97,25 @@ def test_flagging_runs_as_compiled_code(spark):
         (1, "speed", 2): (None, 0, 4, None),
         (2, "temp", None): (2.0, None, None, None),
     }
+
+
+def test_flags_of_a_day_without_changes_are_found_once(spark):
+    day = lambda d, h=0: dt.datetime(2020, 1, d, h)
+    by_day = spark.createDataFrame(
+        [("A", 18263 + d, [("temp", day(2, 6), day(4), False, 3)]) for d in range(4)],
+        "ref_des string, day long, segs array<struct<target:string,lo:timestamp,hi:timestamp,is_point:boolean,flag:int>>",
+    ).where("day >= 18263")
+    tails = spark.createDataFrame(
+        [("A", [("rollup", day(3), None, False, 4)])],
+        "ref_des string, tails array<struct<target:string,lo:timestamp,hi:timestamp,is_point:boolean,flag:int>>",
+    )
+    days = spark.createDataFrame([("A", 18262 + d) for d in range(5)] + [("B", 18263)], "ref_des string, _day long")
+    got = {(r.ref_des, r._day - 18261): (r.steady, r.changes and [c.target for c in r.changes]) for r in cleaning.day_flags(days, (by_day, tails)).collect()}
+    assert got == {
+        ("A", 1): ({}, None),
+        ("A", 2): ({}, ["temp"]),
+        ("A", 3): ({"temp": 3}, ["rollup"]),  # begins at midnight, which it does not hold
+        ("A", 4): ({"rollup": 4}, ["temp"]),  # ends at midnight
+        ("A", 5): ({"rollup": 4}, None),
+        ("B", 2): ({}, None),
+    }
