@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seabound.operators.keys import join_on
 from seabound.plans import thresholds as th
-from seabound.session import materialize, stored
+from seabound.session import materialize
 from seabound.sources.tables import Tables
 
 SPLIT = "2023-01-01T00:00:00Z"
@@ -27,7 +27,7 @@ def backtest_thresholds(tables: Tables, split: str = SPLIT, opts: th.RunOptions
     """
     opts = opts or th.RunOptions()
     plan = th.run_plan(tables)
-    values = stored(th.series_values(tables, plan, opts), "values")
+    values = th.stored_values(tables, plan, opts)
     early = F.col("time") < F.lit(split).cast("timestamp")
     results = th.results_table(th.results_of_values(values.withColumn("v", F.when(early, F.col("v"))), plan, opts))
     # Without values a gross range falls back to the sensor limits, which are no trial.

@@ -16,7 +16,7 @@ from seabound.operators.plan import plan_with_attributes, series_limits
 from seabound.plans import thresholds as th
 from seabound.plans.flags import FAIL, PASS, SERIES, SUSPECT, with_flags
 from seabound.plans.reports import ok_results
-from seabound.session import materialize, stored
+from seabound.session import materialize
 from seabound.sources.catalog import instrument_profile, scan_instruments
 from seabound.sources.observations import load_observations, measurement_columns
 from seabound.sources.tables import Tables
@@ -100,7 +100,7 @@ def bin_climatology_coverage(tables: Tables) -> DataFrame:
     binned = (F.col("mode") == "binned") & (F.col("test") == th.CLIMATOLOGY)
     plan = th.run_plan(tables).where(binned)
     opts = th.RunOptions()
-    found = th.results_of_values(stored(th.series_values(tables, plan, opts), "values"), plan, opts).climatology
+    found = th.results_of_values(th.stored_values(tables, plan, opts), plan, opts).climatology
     both = lambda m: F.get("lower", m - 1).isNotNull() & F.get("upper", m - 1).isNotNull()
     months = found.select(*SERIES, "bin_lo", "bin_hi", F.filter(F.sequence(F.lit(1), F.lit(12)), both).alias("months"))
     nodes = instrument_profile(tables.catalog).select("ref_des", "node")

@@ -42,7 +42,7 @@ from seabound.operators.seasonal import (
     month_of,
 )
 from seabound.sources.observations import load_observations_full
-from seabound.session import materialize
+from seabound.session import materialize_sketches
 from seabound.sources.tables import Tables
 
 SERIES = ["ref_des", "parameter"]
@@ -85,7 +85,7 @@ def percentile_range(tables: Tables) -> DataFrame:
     vals = in_limit_values(tables)
     fractions = (LOWER_FRACTION, UPPER_FRACTION)
     # The sketch pass also counts, so the values are read twice: sketch, then bracket.
-    sketch = materialize(vals.groupBy(*SERIES).agg(F.count("v").alias("_n"), sketch_column("v", fractions).alias("_probe")))
+    sketch = materialize_sketches(vals.groupBy(*SERIES).agg(F.count("v").alias("_n"), sketch_column("v", fractions).alias("_probe")))
     pct = percentiles_from_sketch(vals, sketch, SERIES, "v", fractions)
     return sketch.join(pct, SERIES, "left").select(
         *SERIES, F.col("_n").alias("n"), F.col("p0").alias("p_lo"), F.col("p1").alias("p_hi")

@@ -162,3 +162,14 @@ def test_one_mode_stores_only_its_values(spark, monkeypatch):
     assert [r.mode for r in kept[1].select("mode").distinct().collect()] == ["int"]
     # Bins are found once for all depth cells of a variable.
     assert "cells" in binned[0].columns
+
+
+def test_stored_values_keep_names_and_limits_apart(spark, monkeypatch):
+    tables, kept, stored = _tables(spark)[0], [], th.stored
+    monkeypatch.setattr(th, "stored", lambda df, label: kept.append(df) or stored(df, label))
+    plan, opts = th.run_plan(tables), th.RunOptions()
+    found, expected = th.stored_values(tables, plan, opts), th.series_values(tables, plan, opts)
+    assert kept[0].columns == ["series", "mode", "bin_lo", "bin_hi", "depth_idx", "time", "v"]
+    rows = found.select(*expected.columns)
+    assert rows.count() == expected.count() > 0
+    assert rows.exceptAll(expected).isEmpty()

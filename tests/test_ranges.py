@@ -87,3 +87,16 @@ def test_profile_observations_read_no_scalar_columns(spark):
     )
     rows = observations.load_observations_full(samples, catalog, arrays_only=True).collect()
     assert [(r.parameter, r.depth_idx, r.value) for r in rows] == [("east", 0, 0.5), ("east", 1, None)]
+
+
+def test_sketches_of_many_groups_need_no_sort(spark, monkeypatch):
+    from seabound import session
+
+    name, seen = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", []
+    before, materialize = spark.conf.get(name), session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df: seen.append(int(spark.conf.get(name))) or materialize(df))
+    vals = spark.range(3000).selectExpr("id % 300 AS k", "cast(id AS double) AS v")
+    found = ranges.exact_percentiles(vals, ["k"], "v", (0.5,))
+    assert {r.k: r.p0 for r in found.collect()} == {k: k + 1350.0 for k in range(300)}
+    assert seen and min(seen) > 300
+    assert spark.conf.get(name) == before
